@@ -82,3 +82,64 @@ def model_comparison(labelled: DataFrame) -> DataFrame:
                  (F.count_if(F.col("sentiment_label") == "neutral") / n).alias("neutral_share"),
                  F.avg("sentiment_score").alias("mean_score"),
                  F.stddev_samp("sentiment_score").alias("score_stddev")))
+
+
+# ------------------------------------------------------------- scorers
+#
+# A scorer maps a message column to the positive-class probability.  Null or
+# empty text never reaches a model: rows without a cleaned message are not
+# scored at all.
+
+# Cue words of the built-in lexicon model, positive and negative.
+POSITIVE_CUES = ("好看", "好评", "喜欢", "支持", "舒服", "学到", "用心", "精彩", "感谢", "厉害",
+                 "优秀", "质量好", "太棒", "好棒", "哈哈", "三连", "催更", "牛", "赞",
+                 "love", "awesome", "great", "nice", "amazing")
+NEGATIVE_CUES = ("难看", "失望", "无聊", "拖沓", "敷衍", "讲错", "看不下去", "不通", "标题党",
+                 "糊", "太差", "垃圾", "烂", "水", "尴尬", "浪费",
+                 "boring", "bad", "terrible", "worst")
+
+
+def lexicon_scorer(positive: tuple[str, ...] = POSITIVE_CUES,
+                   negative: tuple[str, ...] = NEGATIVE_CUES, slope: float = 1.0):
+    """A native (JVM-side) scorer: sigmoid(slope * (positive hits - negative hits))."""
+    import re
+
+    pos = "|".join(re.escape(w) for w in positive)
+    neg = "|".join(re.escape(w) for w in negative)
+
+    def score(message: Column) -> Column:
+        m = F.lower(message)
+        diff = F.regexp_count(m, F.lit(pos)) - F.regexp_count(m, F.lit(neg))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.lit(slope) * diff))
+
+    return score
+
+
+def model_scorer(make_predict_fn, batch_size: int = 64):
+    """Wrap a caller-supplied model as a scorer via ``predict_batch_udf``.
+
+    ``make_predict_fn`` is called once per Python worker and returns a
+    function from a numpy array of texts to a numpy array of positive-class
+    probabilities; Spark feeds it Arrow batches of ``batch_size`` rows.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+
+    udf = predict_batch_udf(make_predict_fn, return_type=DoubleType(), batch_size=batch_size)
+
+    def score(message: Column) -> Column:
+        return udf(message)
+
+    return score
+
+
+def score_comments(comments: DataFrame, scorer, model_id: str, chunk: int | Column = 0) -> DataFrame:
+    """Probability rows (rpid, model_id, bvid, probs, chunk, scored_at) for comments."""
+    p = scorer(F.col("message"))
+    chunk_col = chunk if isinstance(chunk, Column) else F.lit(chunk)
+    return (comments.where(F.col("message").isNotNull() & (F.col("message") != ""))
+            .select("rpid", F.lit(model_id).alias("model_id"), "bvid", p.alias("_p"))
+            .select("rpid", "model_id", "bvid",
+                    F.array(F.round(1 - F.col("_p"), 6), F.round(F.col("_p"), 6)).alias("probs"),
+                    chunk_col.cast("int").alias("chunk"),
+                    F.current_timestamp().alias("scored_at")))

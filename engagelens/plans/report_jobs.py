@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagelens.operators import reports, sentiment
 from engagelens.plans.corpus import Corpus
@@ -99,3 +100,48 @@ def quality_tier_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_verdict_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     return reports.rank_verdict_counts(reports.report_export(c.videos, c.video_scores), c.videos)
+
+
+def sentiment_inference_job(spark: SparkSession, data_dir: str, model_id: str = "lex1",
+                            scorer=None) -> DataFrame:
+    """Score clean comments with a model and append its probability rows.
+
+    Comments the model has already scored are skipped (left-anti on rpid),
+    so a resumed or repeated run appends only the missing work.  The default
+    model is the built-in lexicon scorer; any scorer (for example one made
+    by ``sentiment.model_scorer``) can be passed instead.
+    """
+    c = Corpus(spark, data_dir, Workspace(spark, name="inference"))
+    scorer = scorer or sentiment.lexicon_scorer()
+    out = c.ws.path("comment_probs")
+    todo = c.clean_comments
+    if c.ws.exists("comment_probs"):
+        done = spark.read.parquet(out).filter(F.col("model_id") == model_id).select("rpid")
+        todo = todo.join(done, "rpid", "left_anti")
+    staged = c.ws.write(sentiment.score_comments(todo, scorer, model_id), "staged_probs")
+    staged.write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def swap_model_rescore_job(spark: SparkSession, data_dir: str, model_id: str = "lex1",
+                           scorer=None) -> DataFrame:
+    """Rescore every clean comment with a new model and compare it with the stored v2.
+
+    One row per model: analyzed comments, label shares, mean and deviation
+    of the score, plus each share's change against the current model.
+    """
+    c = Corpus(spark, data_dir, Workspace(spark, name="swap-model"))
+    scorer = scorer or sentiment.lexicon_scorer()
+    new_probs = c.ws.write(sentiment.score_comments(c.clean_comments, scorer, model_id),
+                           f"comment_probs_{model_id}")
+    current = sentiment.label_sentiment(c.clean_comments, c.comment_probs, "v2").withColumn(
+        "model_id", F.lit("v2"))
+    new = sentiment.label_sentiment(c.clean_comments, new_probs, model_id).withColumn(
+        "model_id", F.lit(model_id))
+    cmp = sentiment.model_comparison(current.unionByName(new))
+    base = cmp.filter(F.col("model_id") == "v2").select(
+        *[F.col(s).alias(f"_b_{s}") for s in ("negative_share", "positive_share", "neutral_share")])
+    return cmp.crossJoin(F.broadcast(base)).select(
+        "*", *[(F.col(s) - F.col(f"_b_{s}")).alias(f"{s}_change")
+               for s in ("negative_share", "positive_share", "neutral_share")]).drop(
+        *[f"_b_{s}" for s in ("negative_share", "positive_share", "neutral_share")])

@@ -1,0 +1,51 @@
+"""Snapshot folders keyed by micro-batch id.
+
+A streaming job that upserts a table writes each new state as a snapshot
+folder named after its batch id.  A replayed batch finds its snapshot
+already committed and skips the work, and readers take the newest committed
+snapshot, so no query ever reads a folder that is being written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        return jvm, root.getFileSystem(conf)
+
+    def path(self, version: int) -> str:
+        return f"{self.folder}/v={version:012d}"
+
+    def versions(self) -> list[int]:
+        """Committed versions (those whose write finished), ascending."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def has(self, version: int) -> bool:
+        return version in self.versions()
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(self.path(vs[-1])) if vs else None
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(version))
+        return self.spark.read.parquet(self.path(version))
