@@ -117,11 +117,12 @@ def leaderboard(videos: DataFrame, scores: DataFrame, category: str | None = Non
     return page.withColumn("list_position", (F.lit(offset) + F.row_number().over(pos)).cast("bigint"))
 
 
+# Sort key of each comment order: (column, descending).
 COMMENT_SORTS = {
-    "hot": [F.desc("like_count")],
-    "latest": [F.desc("ctime")],
-    "sentiment_pos": [F.desc("sentiment_score")],
-    "sentiment_neg": [F.asc("sentiment_score")],
+    "hot": ("like_count", True),
+    "latest": ("ctime", True),
+    "sentiment_pos": ("sentiment_score", True),
+    "sentiment_neg": ("sentiment_score", False),
 }
 
 
@@ -133,7 +134,8 @@ def comment_browser(comments: DataFrame, bvid: Column | str, sort: str = "hot",
     rows = comments.filter(F.col("bvid") == key)
     if label in ("positive", "negative", "neutral"):
         rows = rows.filter(F.col("sentiment_label") == label)
-    order = COMMENT_SORTS.get(sort, COMMENT_SORTS["hot"]) + [F.asc("rpid")]
+    col, descending = COMMENT_SORTS.get(sort, COMMENT_SORTS["hot"])
+    order = [F.desc(col) if descending else F.asc(col), F.asc("rpid")]
     page = _page(rows, order, limit, offset)
     return page.select("rpid", "uname", "user_level", "ctime", "like_count", "message",
                        "sentiment_label", "sentiment_score", "confidence", "total")
