@@ -1,6 +1,6 @@
 """Cleaning of crawled video records and comment documents.
 
-Every "one row per key" step is a hash aggregation (``max_by`` / ``min`` of a
+Every "one row per key" step is an aggregation (``max_by`` / ``min`` of a
 struct) rather than a window: the aggregate is combined map-side before the
 shuffle, so a key repeated in a third of all rows still leaves each task a
 bounded amount of work.
@@ -95,16 +95,25 @@ def clean_comment_text(comment_raw: DataFrame) -> DataFrame:
 
 
 def prepared_comments(comment_raw: DataFrame) -> DataFrame:
-    """Exploded elements with numeric ids, cleaned text and a validity flag."""
-    return (explode_comments(comment_raw)
-            .select("bvid", "aid", "crawled_at", "position",
-                    decimal_id("rpid").alias("rpid"),
-                    decimal_id("uid").alias("uid"),
-                    "uname", "level", "ctime",
-                    F.col("like").alias("like_count"),
-                    F.col("rcount").alias("reply_count"),
-                    clean_text("message").alias("message"))
-            .withColumn("valid", F.col("rpid").isNotNull() & passes_length("message")))
+    """Exploded elements with numeric ids, cleaned text and a validity flag.
+
+    Ids and text are derived inside a ``transform`` over the array, before
+    the explode.  Filters on the derived columns therefore cannot be pushed
+    below their computation and re-evaluate the regex chain; each element is
+    cleaned exactly once.
+    """
+    def derive(c):
+        return F.struct(
+            decimal_id(c["rpid"]).alias("rpid"), decimal_id(c["uid"]).alias("uid"),
+            c["uname"].alias("uname"), c["level"].alias("level"), c["ctime"].alias("ctime"),
+            c["like"].alias("like_count"), c["rcount"].alias("reply_count"),
+            clean_text(c["message"]).alias("message"))
+
+    rows = (comment_raw
+            .select("bvid", "aid", "crawled_at",
+                    F.posexplode(F.transform("comments", derive)).alias("position", "c"))
+            .select("bvid", "aid", "crawled_at", "position", "c.*"))
+    return rows.withColumn("valid", F.col("rpid").isNotNull() & passes_length("message"))
 
 
 def latest_per_rpid(prepared: DataFrame) -> DataFrame:
