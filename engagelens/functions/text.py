@@ -58,7 +58,12 @@ def collapse_whitespace(c: Column) -> Column:
 
 
 def empty_to_null(c: Column) -> Column:
-    return F.nullif(c, F.lit(""))
+    """Null for an empty string.
+
+    ``nullif(c, '')`` would rewrite to ``if(c = '', null, c)`` and evaluate
+    ``c`` (the whole cleaning chain) twice; this form references it once.
+    """
+    return F.try_element_at(F.array_remove(F.array(c), ""), F.lit(1))
 
 
 def clean_text(c: Column | str) -> Column:
