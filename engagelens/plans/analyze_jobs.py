@@ -10,17 +10,26 @@ in between leaves children whose video is not yet known, and the replay
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.operators import incremental, landing, listings, ranking
 from engagelens.plans.corpus import Corpus
 from engagelens.sources.payloads import parse_envelopes
+from engagelens.sources.snapshots import SnapshotTable
 from engagelens.workspace import Workspace
 
 
 class ServingStore:
-    """The three serving tables of one deployment, with idempotent appends."""
+    """The three serving tables of one deployment.
+
+    Each table is a :class:`SnapshotTable`: a full refresh writes a new
+    snapshot version (videos first, then scores and comments), readers take
+    the newest committed snapshot, and appends add files to it only after
+    the new rows were staged in a folder of their own.
+    """
 
     TABLES = ("videos", "video_scores", "comments")
     KEYS = {"videos": "bvid", "video_scores": "bvid", "comments": "rpid"}
@@ -29,32 +38,36 @@ class ServingStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}"
+    def table(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/{name}")
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, name: str) -> DataFrame:
+        df = self.table(name).latest()
+        if df is None:
+            raise RuntimeError(f"serving table {name} has not been published yet")
+        return df
 
     def refresh(self, corpus: Corpus) -> None:
-        """Full refresh from a batch corpus: videos first, then scores and comments."""
-        corpus.videos.write.mode("overwrite").parquet(self.path("videos"))
-        corpus.video_scores.write.mode("overwrite").parquet(self.path("video_scores"))
-        corpus.comments.write.mode("overwrite").parquet(self.path("comments"))
+        """Full refresh from a batch corpus as a new snapshot of every table."""
+        for name, df in (("videos", corpus.videos), ("video_scores", corpus.video_scores),
+                         ("comments", corpus.comments)):
+            table = self.table(name)
+            table.write(df, table.next_version())
 
-    def append_absent(self, table: str, rows: DataFrame) -> int:
+    def append_absent(self, name: str, rows: DataFrame) -> int:
         """Append rows whose key is not stored yet; returns the number written."""
-        fresh = incremental.insert_if_absent(self.read(table), rows, self.KEYS[table])
-        fresh = fresh.select(*self.read(table).columns)
-        staged = f"{self.folder}/_staging/{table}"
-        fresh.write.mode("overwrite").parquet(staged)
+        current = self.read(name)
+        fresh = incremental.insert_if_absent(current, rows, self.KEYS[name]).select(*current.columns)
+        staged = f"{self.folder}/_staging/{name}-{uuid.uuid4().hex}"
+        fresh.write.mode("errorifexists").parquet(staged)
         staged_df = self.spark.read.parquet(staged)
-        staged_df.write.mode("append").parquet(self.path(table))
+        staged_df.write.mode("append").parquet(self.table(name).latest_path())
         return staged_df.count()
 
 
 def landed_inputs(corpus: Corpus, max_pages: int = incremental.ON_DEMAND_MAX_PAGES):
     """Parsed payloads (written once to the workspace), landed raw videos and reply pages."""
-    parsed = corpus.ws.write(parse_envelopes(corpus.tables.api_payload), "parsed_payload")
+    parsed = corpus.ws.write_once(parse_envelopes(corpus.tables.api_payload), "parsed_payload")
     candidates = listings.collect_candidates(parsed)
     raw_videos = landing.land_raw_videos(parsed, candidates)
     replies = landing.flatten_reply_pages(parsed, max_pages)
@@ -169,7 +182,7 @@ def rerank_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = ws.write(ranking.rerank(stored), "rerank")
     snapshot = stored.drop("rank_static", "rank_dynamic", "rank_change").join(
         ranked.select("bvid", "rank_static", "rank_dynamic", "rank_change"), "bvid")
-    snapshot.select(*stored.columns).write.mode("overwrite").parquet(
-        ws.path("serving_video_scores_reranked"))
+    scores_table = store.table("video_scores")
+    scores_table.write(snapshot.select(*stored.columns), scores_table.next_version())
     ws.write(ranked.agg(F.count_if("changed").alias("changed_rows")), "rerank_changed_rows")
     return ranked.select("bvid", "rank_static", "rank_dynamic", "rank_change", "changed")

@@ -60,8 +60,8 @@ def land_raw_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = ws.write(_parsed(spark, data_dir), "parsed")
     videos = landing.land_raw_videos(parsed, listings.collect_candidates(parsed))
     docs = landing.land_raw_comments(landing.flatten_reply_pages(parsed), videos)
-    videos.write.mode("overwrite").json(ws.path("raw_videos_json"))
-    docs.write.mode("overwrite").json(ws.path("raw_comments_json"))
+    videos.write.mode("errorifexists").json(ws.path("raw_videos_json"))
+    docs.write.mode("errorifexists").json(ws.path("raw_comments_json"))
     return ws.write(docs, "raw_comments")
 
 
@@ -79,7 +79,7 @@ def repair_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = t.video_raw
     repaired = ws.write(taxonomy.repair_categories(raw, t.tid_category, t.tid_range).select(
         *raw.columns, "status"), "repaired_with_status")
-    repaired.drop("status").write.mode("overwrite").parquet(ws.path("video_raw_repaired"))
+    repaired.drop("status").write.mode("errorifexists").parquet(ws.path("video_raw_repaired"))
     return repaired.select("bvid", "crawled_at", "tid", "status", "category", "tname")
 
 

@@ -9,14 +9,15 @@ what has arrived and stops, which suits scheduled runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.operators import cleaning, landing, listings, sentiment
+from engagelens.operators import cleaning, incremental, landing, listings, sentiment
 from engagelens.plans.analyze_jobs import ServingStore
-from engagelens.operators import incremental
 from engagelens.sources import payloads, schemas
-from engagelens.streaming.versioned import VersionedTable
+from engagelens.sources.snapshots import SnapshotTable
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -43,8 +44,8 @@ def stream_clean_comments(spark: SparkSession, source: str, target: str, checkpo
     it after each batch, because a later crawl can change which copy of a
     repeated text has the lowest rpid.  Returns the final clean table.
     """
-    state = VersionedTable(spark, f"{target}/state")
-    clean = VersionedTable(spark, f"{target}/clean")
+    state = SnapshotTable(spark, f"{target}/state")
+    clean = SnapshotTable(spark, f"{target}/clean")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if clean.has(batch_id):
@@ -72,30 +73,27 @@ def stream_payload_ingest(spark: SparkSession, source: str, target: str, checkpo
                           files_per_batch: int = 1) -> DataFrame:
     """Land arriving API responses as raw video records and comment documents.
 
-    Each batch's parsed rows are appended to a log (one folder per batch
-    id, rewritten on replay); corrupt rows go to quarantine.  Raw video
+    Each batch's parsed rows are kept in a log (one committed snapshot per
+    batch id, reused on replay); corrupt rows go to quarantine.  Raw video
     records and comment documents are then rebuilt from the log as a new
     snapshot, which upserts them by key.  Returns the final raw video records.
     """
-    log = f"{target}/parsed_log"
-    quarantine = f"{target}/quarantine"
-    videos = VersionedTable(spark, f"{target}/raw_videos")
-    docs = VersionedTable(spark, f"{target}/raw_comments")
+    log = SnapshotTable(spark, f"{target}/parsed_log")
+    quarantine = SnapshotTable(spark, f"{target}/quarantine")
+    videos = SnapshotTable(spark, f"{target}/raw_videos")
+    docs = SnapshotTable(spark, f"{target}/raw_comments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if docs.has(batch_id):
             return
-        parsed = payloads.parse_envelopes(batch)
-        parsed.write.mode("overwrite").parquet(f"{log}/batch={batch_id:012d}")
-        payloads.quarantine(parsed).write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id:012d}")
-        all_parsed = spark.read.parquet(log).drop("batch")
+        parsed = log.write(payloads.parse_envelopes(batch), batch_id)
+        quarantine.write(payloads.quarantine(parsed), batch_id)
+        all_parsed = log.read_all()
         raw = videos.write(landing.land_raw_videos(all_parsed,
                                                    listings.collect_candidates(all_parsed)),
                            batch_id)
         docs.write(landing.land_raw_comments(landing.flatten_reply_pages(all_parsed), raw),
                    batch_id)
-        raw.write.mode("overwrite").json(f"{target}/raw_videos_json/v={batch_id:012d}")
 
     _run(_source(spark, source, schemas.API_PAYLOAD, files_per_batch), handle, checkpoint)
     return videos.latest()
@@ -110,37 +108,35 @@ def stream_analyze_requests(spark: SparkSession, source: str, store: ServingStor
     """Analyse arriving requests batch by batch against the serving tables.
 
     Each batch is analysed against the tables as stored before it; its
-    results are written first (under the batch id) and reused on replay,
-    then comments, scores and videos are appended if absent.  A video stored
+    results are committed under the batch id before any append (a replay
+    keeps the first committed result), then comments, scores and videos are
+    appended if absent.  A video stored
     by an earlier batch comes back as cached and is never handled again.
     Returns one row per requested bvid from its first handling.
     """
-    results_dir = f"{target}/results"
+    results = SnapshotTable(spark, f"{target}/results")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = f"{results_dir}/batch={batch_id:012d}"
-        stage_dir = f"{target}/stage/batch={batch_id:012d}"
+        stage_dir = f"{target}/stage/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
         def stage(df: DataFrame, name: str) -> DataFrame:
-            df.write.mode("overwrite").parquet(f"{stage_dir}/{name}")
+            df.write.mode("errorifexists").parquet(f"{stage_dir}/{name}")
             return spark.read.parquet(f"{stage_dir}/{name}")
 
         result = incremental.analyze(batch, raw_videos, replies, comment_probs,
                                      store.read("videos"), store.read("video_scores"), as_of,
                                      stage=stage)
-        try:
-            spark.read.parquet(out).limit(1).collect()
-            done = True
-        except Exception:
-            done = False
-        if not done:
-            result.results.write.mode("overwrite").parquet(out)
+        # The first committed result of a batch is kept; a replay only
+        # completes the appends, which skip rows already stored.
+        results.write(result.results.withColumn("batch", F.lit(batch_id)), batch_id)
         store.append_absent("comments", stage(result.new_comments, "new_comments"))
         store.append_absent("video_scores", stage(result.new_scores, "new_scores"))
         store.append_absent("videos", stage(result.new_videos, "new_videos"))
 
     _run(_source(spark, source, schemas.ANALYZE_REQUEST, files_per_batch), handle, checkpoint)
-    rows = spark.read.parquet(results_dir)
+    rows = results.read_all()
+    if rows is None:
+        return spark.createDataFrame([], "bvid string").select("bvid")
     first = rows.groupBy("bvid").agg(F.min_by(F.struct(*[c for c in rows.columns
                                                           if c not in ("bvid", "batch")]),
                                               F.col("batch")).alias("_r"))
@@ -170,8 +166,8 @@ def stream_sentiment_scoring(spark: SparkSession, source: str, scorer, model_id:
         if done is not None:
             todo = todo.join(done, "rpid", "left_anti")
         rows = sentiment.score_comments(todo, scorer, model_id, batch_id)
-        staged = f"{target}/staging/batch={batch_id:012d}"
-        rows.write.mode("overwrite").parquet(staged)
+        staged = f"{target}/staging/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(staged)
         spark.read.parquet(staged).write.mode("append").parquet(out)
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \

@@ -45,10 +45,13 @@ class Workspace:
     def path(self, table: str) -> str:
         return f"{self.dir}/{table}"
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite",
+    def write(self, df: DataFrame, table: str, mode: str = "errorifexists",
               partition_by: list[str] | None = None) -> DataFrame:
         """Write a table as Parquet and return a DataFrame reading it back.
 
+        The run folder is new, so by default a table is written once and an
+        existing folder is an error rather than something to replace.
+
         Reading back cuts the lineage: later stages start from the stored
         files instead of recomputing the plan.
         """
@@ -58,6 +61,18 @@ class Workspace:
         writer.parquet(self.path(table))
         return self.read(table)
 
+    def write_once(self, df: DataFrame, table: str) -> DataFrame:
+        """Write the table unless this run already committed it; return it."""
+        if self.committed(table):
+            return self.read(table)
+        return self.write(df, table)
+
+    def committed(self, table: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        marker = jvm.org.apache.hadoop.fs.Path(self.path(table), "_SUCCESS")
+        return marker.getFileSystem(conf).exists(marker)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
