@@ -141,4 +141,105 @@ serving_comments AS (
            coalesce(a.sentiment_label, 'neutral') AS sentiment_label, a.sentiment_score, a.confidence
     FROM clean_comments c JOIN analyzed a USING (rpid)
     WHERE c.bvid IN (SELECT bvid FROM serving_videos)
+),
+payload AS (
+    SELECT kind, request_key, page, fetched_at, body,
+           CASE WHEN json_valid(body) THEN
+                CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.code') IN ('BIGINT', 'UBIGINT')
+                     THEN TRY_CAST(json_extract_string(body, '$.code') AS INTEGER) END
+           END AS code
+    FROM api_payload
+),
+parsed AS (
+    SELECT kind, request_key, page, fetched_at, body, code,
+           CASE WHEN code IS NULL THEN 'corrupt' WHEN code = 0 THEN 'ok'
+                WHEN code = -412 THEN 'throttled' WHEN code = -101 THEN 'logged_out'
+                WHEN code = 12002 THEN 'comments_closed' ELSE 'error' END AS status,
+           CASE WHEN code IS NOT NULL THEN coalesce(json_type(body, '$.data') = 'OBJECT', false)
+                ELSE false END AS has_data
+    FROM payload
+),
+listing_lists AS (
+    SELECT request_key AS _source, page,
+           CASE WHEN regexp_full_match(request_key, 'weekly#-?[0-9]+') THEN 0
+                WHEN request_key = 'precious' THEN 1
+                WHEN regexp_full_match(request_key, 'popular#-?[0-9]+') THEN 2
+                WHEN regexp_full_match(request_key, 'ranking#-?[0-9]+') THEN 3 END AS grp,
+           TRY_CAST(split_part(request_key, '#', 2) AS BIGINT) AS num,
+           json_transform(json_extract(body, '$.data.list'), '[{"bvid":"VARCHAR","aid":"BIGINT"}]') AS items
+    FROM parsed
+    WHERE kind = 'listing' AND status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY request_key, page ORDER BY fetched_at DESC) = 1
+),
+popular_good AS (
+    SELECT DISTINCT num FROM listing_lists WHERE grp = 2 AND len(items) > 0 AND num >= 1
+),
+popular_gap AS (
+    SELECT min(n) AS gap
+    FROM (SELECT num + 1 AS n FROM popular_good UNION ALL SELECT 1)
+    WHERE n NOT IN (SELECT num FROM popular_good)
+),
+taken_lists AS (
+    SELECT _source, page, grp, CASE grp WHEN 0 THEN -num WHEN 1 THEN 0 ELSE num END AS ord, items
+    FROM listing_lists
+    WHERE grp IS NOT NULL AND (grp = 1 OR num IS NOT NULL)
+      AND (grp <> 2 OR (num >= 1 AND num < (SELECT gap FROM popular_gap)))
+),
+listing_items AS (
+    SELECT _source, grp, ord, page, unnest(items) AS it, generate_subscripts(items, 1) AS pos
+    FROM taken_lists
+),
+candidates AS (
+    SELECT it.bvid AS bvid, it.aid AS aid, _source
+    FROM listing_items
+    WHERE it.bvid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY it.bvid ORDER BY grp, ord, page, pos) = 1
+),
+reply_pages AS (
+    SELECT TRY_CAST(request_key AS BIGINT) AS aid, page, status, body
+    FROM parsed
+    WHERE kind = 'replies' AND regexp_full_match(request_key, '[+-]?[0-9]+')
+    QUALIFY row_number() OVER (PARTITION BY TRY_CAST(request_key AS BIGINT), page ORDER BY fetched_at DESC) = 1
+),
+good_reply_pages AS (
+    SELECT aid, page, replies FROM (
+        SELECT aid, page,
+               json_transform(json_extract(body, '$.data.replies'),
+                   '[{"rpid":"BIGINT","mid":"BIGINT","ctime":"BIGINT","like":"BIGINT","rcount":"BIGINT","content":{"message":"VARCHAR"},"member":{"uname":"VARCHAR","level_info":{"current_level":"INTEGER"}}}]') AS replies
+        FROM reply_pages WHERE status = 'ok')
+    WHERE len(replies) > 0 AND page BETWEEN 1 AND 50
+),
+reply_gaps AS (
+    SELECT c.aid, min(c.n) AS gap
+    FROM (SELECT aid, page + 1 AS n FROM good_reply_pages UNION ALL SELECT DISTINCT aid, 1 FROM good_reply_pages) c
+    LEFT JOIN good_reply_pages g ON g.aid = c.aid AND g.page = c.n
+    WHERE g.page IS NULL
+    GROUP BY c.aid
+),
+replies_flat AS (
+    SELECT aid, page, position, r.rpid AS rpid, r.mid AS uid, r.member.uname AS uname,
+           r.member.level_info.current_level AS "level", r.ctime AS ctime, r."like" AS "like",
+           coalesce(r.rcount, 0) AS rcount, r.content.message AS message
+    FROM (SELECT g.aid, g.page, unnest(g.replies) AS r, generate_subscripts(g.replies, 1) - 1 AS position
+          FROM good_reply_pages g JOIN reply_gaps f USING (aid) WHERE g.page < f.gap)
+    WHERE r.rpid IS NOT NULL AND r.mid IS NOT NULL AND r.ctime IS NOT NULL AND r."like" IS NOT NULL
+      AND r.content.message IS NOT NULL AND r.member.uname IS NOT NULL
+      AND r.member.level_info.current_level IS NOT NULL
+),
+repaired AS (
+    SELECT bvid, crawled_at, tid, status,
+           CASE WHEN status = 'fixed' THEN coalesce(exact_category, range_category) ELSE category END AS category,
+           CASE WHEN status = 'fixed' THEN coalesce(exact_sub, '未知子分区(tid=' || CAST(tid AS VARCHAR) || ')') ELSE tname END AS tname
+    FROM (
+        SELECT v.bvid, v.crawled_at, v.tid, v.category, v.tname, e.category AS exact_category,
+               e.sub_category AS exact_sub, r.category AS range_category,
+               CASE WHEN v.tid IS NULL THEN 'no_tid'
+                    WHEN v.category IS NOT NULL AND v.category <> '' THEN 'already_set'
+                    WHEN e.tid IS NOT NULL OR r.category IS NOT NULL THEN 'fixed' ELSE 'unknown_tid' END AS status
+        FROM video_raw v
+        LEFT JOIN tid_category e ON e.tid = v.tid
+        LEFT JOIN (SELECT DISTINCT v2.tid, first(t.category ORDER BY t.lo, t.hi, t.category) OVER (PARTITION BY v2.tid) AS category
+                   FROM (SELECT DISTINCT tid FROM video_raw) v2 JOIN tid_range t ON v2.tid >= t.lo AND v2.tid < t.hi) r
+               ON r.tid = v.tid
+    )
 )
