@@ -242,4 +242,85 @@ repaired AS (
                    FROM (SELECT DISTINCT tid FROM video_raw) v2 JOIN tid_range t ON v2.tid >= t.lo AND v2.tid < t.hi) r
                ON r.tid = v.tid
     )
+),
+landed_details AS (
+    SELECT fetched_at, json_transform(json_extract(body, '$.data'),
+        '{"bvid":"VARCHAR","aid":"BIGINT","title":"VARCHAR","desc":"VARCHAR","pubdate":"BIGINT","duration":"INTEGER","owner":{"mid":"VARCHAR","name":"VARCHAR"},"stat":{"view":"BIGINT","like":"BIGINT","coin":"BIGINT","favorite":"BIGINT","share":"BIGINT","reply":"BIGINT","danmaku":"BIGINT"},"tname":"VARCHAR","tid":"INTEGER"}') AS d
+    FROM parsed WHERE kind = 'detail' AND status = 'ok' AND has_data
+),
+landed_videos AS (
+    SELECT d.bvid AS bvid, d.aid AS aid, d.tname AS category, d.title AS title, d."desc" AS "desc",
+           d.pubdate AS pubdate, d.duration AS duration, d.owner AS owner, d.stat AS stat,
+           d.tname AS tname, d.tid AS tid, c._source AS _source, l.fetched_at AS fetched_at
+    FROM landed_details l LEFT JOIN candidates c ON c.bvid = l.d.bvid
+    WHERE d.bvid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY d.bvid ORDER BY l.fetched_at DESC) = 1
+),
+new_landed AS (
+    SELECT bvid, aid, title, stat."view" AS view_count, stat."like" AS like_count, stat.coin AS coin_count,
+           stat.favorite AS favorite_count, stat."share" AS share_count
+    FROM landed_videos
+    WHERE bvid IS NOT NULL AND title IS NOT NULL AND coalesce(stat."view" > 0, false)
+      AND bvid NOT IN (SELECT bvid FROM serving_videos)
+),
+new_comments AS (
+    SELECT n.bvid, r.rpid, r."like" AS like_count,
+           nullif(trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+               r.message,
+               '^回复[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]*@[^\t-\r\x{1c}-\x{20}\x{85}\p{Z}:：]+[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]*[:：][\t-\r\x{1c}-\x{20}\x{85}\p{Z}]*', '', 'g'),
+               '\[[^\[\]]{1,15}\]', '', 'g'),
+               '(?:https?://|www\.)[^\t-\r\x{1c}-\x{20}\x{85}\p{Z}]*', '', 'g'),
+               '@[\p{L}\p{N}_-]{1,30}', '', 'g'),
+               '[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]+', ' ', 'g')), '') AS message,
+           r.page, r.position
+    FROM replies_flat r JOIN new_landed n ON n.aid = r.aid
+    WHERE r.page <= 15
+),
+new_analyzed AS (
+    SELECT c.bvid, c.rpid, c.like_count, 2 * p.p - 1 AS sentiment_score, greatest(p.p, 1 - p.p) AS confidence
+    FROM (SELECT * FROM new_comments WHERE length(message) BETWEEN 3 AND 500
+          QUALIFY row_number() OVER (PARTITION BY bvid, message ORDER BY page, position) = 1) c
+    JOIN probs_v2 p USING (rpid)
+),
+new_quality AS (
+    SELECT n.bvid, coalesce(q.comment_count_used, 0) AS comment_count_used,
+           coalesce(q.quality_q, 0.5e0) AS quality_q
+    FROM new_landed n LEFT JOIN (
+        SELECT bvid, comment_count_used,
+               least(greatest(0.5e0 / (1 + exp(-2 * s_score)) + 0.25e0 * c_score + 0.25e0 * d_score, 0), 1) AS quality_q
+        FROM (SELECT bvid,
+                     CASE WHEN sum(ln(1 + coalesce(like_count, 0))) > 1e-9
+                          THEN sum(ln(1 + coalesce(like_count, 0)) * sentiment_score) / sum(ln(1 + coalesce(like_count, 0)))
+                          ELSE 0.0e0 END AS s_score,
+                     least(greatest(1 - coalesce(stddev_pop(sentiment_score), 0), 0), 1) AS c_score,
+                     avg(CASE WHEN confidence > 0.7e0 THEN 1.0e0 ELSE 0.0e0 END) AS d_score,
+                     count(rpid) AS comment_count_used
+              FROM new_analyzed GROUP BY bvid)) q USING (bvid)
+),
+frozen_bounds AS (
+    SELECT min(ln(1 + greatest(view_count, 1))) AS lo_view, max(ln(1 + greatest(view_count, 1))) AS hi_view,
+           min(ln(1 + greatest(like_count, 1))) AS lo_like, max(ln(1 + greatest(like_count, 1))) AS hi_like,
+           min(ln(1 + greatest(coin_count, 1))) AS lo_coin, max(ln(1 + greatest(coin_count, 1))) AS hi_coin,
+           min(ln(1 + greatest(favorite_count, 1))) AS lo_favorite, max(ln(1 + greatest(favorite_count, 1))) AS hi_favorite,
+           min(ln(1 + greatest(share_count, 1))) AS lo_share, max(ln(1 + greatest(share_count, 1))) AS hi_share
+    FROM serving_videos
+),
+new_norms AS (
+    SELECT n.bvid, q.comment_count_used, q.quality_q AS qq,
+           CASE WHEN hi_view - lo_view > 1e-9 THEN least(greatest((ln(1 + coalesce(view_count, 0)) - lo_view) / (hi_view - lo_view), 0), 1) ELSE 0 END AS n_view,
+           CASE WHEN hi_like - lo_like > 1e-9 THEN least(greatest((ln(1 + coalesce(like_count, 0)) - lo_like) / (hi_like - lo_like), 0), 1) ELSE 0 END AS n_like,
+           CASE WHEN hi_coin - lo_coin > 1e-9 THEN least(greatest((ln(1 + coalesce(coin_count, 0)) - lo_coin) / (hi_coin - lo_coin), 0), 1) ELSE 0 END AS n_coin,
+           CASE WHEN hi_favorite - lo_favorite > 1e-9 THEN least(greatest((ln(1 + coalesce(favorite_count, 0)) - lo_favorite) / (hi_favorite - lo_favorite), 0), 1) ELSE 0 END AS n_favorite,
+           CASE WHEN hi_share - lo_share > 1e-9 THEN least(greatest((ln(1 + coalesce(share_count, 0)) - lo_share) / (hi_share - lo_share), 0), 1) ELSE 0 END AS n_share
+    FROM new_landed n JOIN new_quality q USING (bvid) CROSS JOIN frozen_bounds
+),
+frozen_scores AS (
+    SELECT bvid, comment_count_used, qq AS quality_q,
+           0.30e0 * n_view + 0.25e0 * n_like + 0.20e0 * n_coin + 0.15e0 * n_favorite + 0.10e0 * n_share AS score_static,
+           (0.30e0 * (1 - 0.30e0 * qq) * n_view + 0.25e0 * (1 + 0.10e0 * qq) * n_like
+            + 0.20e0 * (1 + 0.20e0 * qq) * n_coin + 0.15e0 * (1 + 0.15e0 * qq) * n_favorite
+            + 0.10e0 * (1 + 0.15e0 * qq) * n_share + 0.20e0 * qq * qq)
+           / (0.30e0 * (1 - 0.30e0 * qq) + 0.25e0 * (1 + 0.10e0 * qq) + 0.20e0 * (1 + 0.20e0 * qq)
+              + 0.15e0 * (1 + 0.15e0 * qq) + 0.10e0 * (1 + 0.15e0 * qq) + 0.20e0 * qq) AS score_dynamic
+    FROM new_norms
 )

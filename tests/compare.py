@@ -20,6 +20,13 @@ def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict(recursive=False).items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)
+                                        and getattr(v, "ndim", 0) == 1):
+        return [_norm(x) for x in list(v)]
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
