@@ -76,37 +76,48 @@ def dual_rank(scores: DataFrame) -> DataFrame:
     return ranked.withColumn("rank_change", F.col("rank_static") - F.col("rank_dynamic"))
 
 
-def count_strictly_greater(probe: DataFrame, probe_col: str, stored: DataFrame,
-                           stored_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: how many stored values are strictly greater than each probe value.
-
-    Stored values are counted per distinct value, probes are interleaved into
-    the same buckets (before stored values of equal value), and a running sum
-    over each bucket plus the stored total of all higher buckets gives the
-    count.  Stored ties count once each; probes do not count each other.
+def count_strictly_greater(probe: DataFrame, stored: DataFrame,
+                           columns: dict[str, str]) -> DataFrame:
+    """Add, per {value column: output column}, how many stored values are strictly greater.
+
+    Stored values are counted per distinct (column, value); probe values are
+    interleaved into the same buckets, ordered before stored values of equal
+    value, so a running sum over each bucket plus the stored total of all
+    higher buckets gives the count.  All columns share one pass: the pairs
+    are stacked under a column key.  Stored ties count once each; probes do
+    not count each other.
     """
-    counts = (stored.select(F.col(stored_col).alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    def stacked(df: DataFrame) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(k).alias("_k"), F.col(k).alias("_v")) for k in columns])).alias("_s")
+        ).select("_s.*").where(F.col("_v").isNotNull())
+
+    counts = (stacked(stored).groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
               .withColumn("_p", F.lit(0)))
-    probes = (probe.select(F.col(probe_col).alias("_v")).where(F.col("_v").isNotNull())
-              .distinct().withColumn("_cnt", F.lit(0).cast("bigint"))
+    probes = (stacked(probe).distinct().withColumn("_cnt", F.lit(0).cast("bigint"))
               .withColumn("_p", F.lit(1)))
     both = counts.unionByName(probes).withColumn("_b", _bucket(F.col("_v")))
-    inside = Window.partitionBy("_b").orderBy(F.desc("_v"), F.desc("_p")).rowsBetween(
+    inside = Window.partitionBy("_k", "_b").orderBy(F.desc("_v"), F.desc("_p")).rowsBetween(
         Window.unboundedPreceding, -1)
     within = (both.withColumn("_in", F.coalesce(F.sum("_cnt").over(inside), F.lit(0)))
-              .filter(F.col("_p") == 1).select("_v", "_b", "_in"))
-    buckets = (both.groupBy("_b").agg(F.sum("_cnt").alias("_cnt"), F.max("_p").alias("_p")))
-    higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("_b", F.coalesce(F.sum("_cnt").over(higher), F.lit(0)).alias("_off"))
-    above = within.join(offsets, "_b").select("_v", (F.col("_off") + F.col("_in")).alias(out_col))
-    return (probe.withColumn("_v", F.col(probe_col)).join(above, "_v", "left").drop("_v"))
+              .filter(F.col("_p") == 1).select("_k", "_v", "_b", "_in"))
+    buckets = both.groupBy("_k", "_b").agg(F.sum("_cnt").alias("_cnt"))
+    higher = Window.partitionBy("_k").orderBy(F.desc("_b")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = buckets.select("_k", "_b", F.coalesce(F.sum("_cnt").over(higher), F.lit(0)).alias("_off"))
+    above = within.join(offsets, ["_k", "_b"]).select(
+        "_k", "_v", (F.col("_off") + F.col("_in")).alias("_above"))
+    out = probe
+    for k, out_col in columns.items():
+        one = above.filter(F.col("_k") == k).select(F.col("_v"), F.col("_above").alias(out_col))
+        out = out.withColumn("_v", F.col(k)).join(one, "_v", "left").drop("_v")
+    return out
 
 
 def rank_estimate(new_scores: DataFrame, stored_scores: DataFrame) -> DataFrame:
     """1 + the number of stored scores strictly greater, for both score kinds."""
-    out = count_strictly_greater(new_scores, "score_static", stored_scores, "score_static", "_gs")
-    out = count_strictly_greater(out, "score_dynamic", stored_scores, "score_dynamic", "_gd")
+    out = count_strictly_greater(new_scores, stored_scores,
+                                 {"score_static": "_gs", "score_dynamic": "_gd"})
     return (out.withColumn("est_rank_static", (F.col("_gs") + 1).cast("bigint"))
             .withColumn("est_rank_dynamic", (F.col("_gd") + 1).cast("bigint"))
             .drop("_gs", "_gd"))
