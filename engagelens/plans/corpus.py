@@ -25,15 +25,19 @@ from engagelens.workspace import Workspace
 
 class Corpus:
     def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
-                 materialize: bool = True, model_id: str = "v2"):
+                 materialize: bool = True, model_id: str = "v2", publish: bool = False):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.ws = workspace or Workspace(spark, name="corpus")
         self.materialize = materialize
         self.model_id = model_id
+        # The serving tables are projections and joins of stages that are
+        # already written; they are written themselves only when publishing.
+        self.publish = publish
 
-    def _stage(self, df: DataFrame, name: str, cluster_by: str | None = None) -> DataFrame:
-        if not self.materialize:
+    def _stage(self, df: DataFrame, name: str, cluster_by: str | None = None,
+               serving: bool = False) -> DataFrame:
+        if not self.materialize or (serving and not self.publish):
             return df
         if cluster_by:
             # Range partitioning keeps one key's rows in neighbouring files so
@@ -78,7 +82,8 @@ class Corpus:
     @cached_property
     def videos(self) -> DataFrame:
         """Serving videos table (full refresh)."""
-        return self._stage(serving.publish_videos(self.clean_videos), "serving_videos")
+        return self._stage(serving.publish_videos(self.clean_videos), "serving_videos",
+                           serving=True)
 
     @cached_property
     def video_scores(self) -> DataFrame:
@@ -86,13 +91,13 @@ class Corpus:
         stamp = self.video_raw.agg(F.max("crawled_at").alias("_as_of"))
         scores = serving.publish_video_scores(
             self.scored.crossJoin(F.broadcast(stamp)), self.videos, F.col("_as_of"))
-        return self._stage(scores, "serving_video_scores")
+        return self._stage(scores, "serving_video_scores", serving=True)
 
     @cached_property
     def comments(self) -> DataFrame:
         """Serving comments table (full refresh)."""
         return self._stage(serving.publish_comments(self.clean_comments, self.analyzed, self.videos),
-                           "serving_comments")
+                           "serving_comments", serving=True)
 
     def latest_crawl_local(self) -> DataFrame:
         """One row: the latest crawl time as Asia/Shanghai wall clock (``as_of``)."""

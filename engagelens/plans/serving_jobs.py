@@ -18,19 +18,19 @@ from engagelens.workspace import Workspace
 
 def publish_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the serving videos table (a new snapshot folder)."""
-    return Corpus(spark, data_dir, Workspace(spark, name="publish")).videos
+    return Corpus(spark, data_dir, Workspace(spark, name="publish"), publish=True).videos
 
 
 def publish_video_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the serving scores table; videos are published first."""
-    c = Corpus(spark, data_dir, Workspace(spark, name="publish"))
+    c = Corpus(spark, data_dir, Workspace(spark, name="publish"), publish=True)
     _ = c.videos
     return c.video_scores
 
 
 def publish_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the serving comments table; videos are published first."""
-    c = Corpus(spark, data_dir, Workspace(spark, name="publish"))
+    c = Corpus(spark, data_dir, Workspace(spark, name="publish"), publish=True)
     _ = c.videos
     return c.comments
 

@@ -29,7 +29,7 @@ def test_cleaning_evaluates_the_regex_chain_once_per_element(spark, sf001):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    c = Corpus(spark, sf001)
+    c = Corpus(spark, sf001, publish=True)
     comments = c.comments
     one = comments.filter(F.col("bvid") == "BV1uRai4YvLZ").select("rpid", "like_count")
     plan = _plan(one)
