@@ -48,9 +48,23 @@ def _key(row):
                  else (1, str(v)) for v in row)
 
 
+def _close(x, y, rel: float) -> bool:
+    if x is None or y is None:
+        return x is None and y is None
+    if isinstance(x, dict) and isinstance(y, dict):
+        return x.keys() == y.keys() and all(_close(x[k], y[k], rel) for k in x)
+    if isinstance(x, list) and isinstance(y, list):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(x, pd.Timestamp) or isinstance(y, pd.Timestamp):
+        return pd.Timestamp(x) == pd.Timestamp(y)
+    return x == y
+
+
 def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-6,
                      key: list[str] | None = None) -> None:
-    """Equal multisets of rows, doubles compared with a relative tolerance."""
+    """Equal multisets of rows, doubles (also nested ones) compared with a relative tolerance."""
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"row counts differ: {len(got)} != {len(want)}"
     cols = key or list(got.columns)
@@ -60,12 +74,4 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-6,
                key=lambda r: _key([r[want.columns.get_loc(c)] for c in cols]))
     for a, b in zip(g, w):
         for c, x, y in zip(got.columns, a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (c, a, b)
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (c, a, b)
-            elif isinstance(x, pd.Timestamp) or isinstance(y, pd.Timestamp):
-                assert pd.Timestamp(x) == pd.Timestamp(y), (c, a, b)
-            else:
-                assert x == y, (c, a, b)
+            assert _close(x, y, rel), (c, a, b)

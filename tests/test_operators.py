@@ -305,3 +305,18 @@ def test_top_k_is_bounded(spark, n):
     assert sum(1 for r in got if r.bvid == "hot") == n
     hot = sorted((r.position, r.like_count, r.rpid) for r in got if r.bvid == "hot")
     assert hot[0][1] == 6 and hot[0][2] == 6
+
+
+def test_approx_quantiles_meet_the_rank_bound(spark):
+    from engagelens.operators.reports import approx_score_quantiles
+
+    rnd = random.Random(5)
+    vals = [(rnd.random(), rnd.choice([None, rnd.random()])) for _ in range(3000)]
+    scored = spark.createDataFrame(vals, "score_dynamic double, quality_q double")
+    got = approx_score_quantiles(scored).collect()
+    for r in got:
+        xs = sorted(v[0 if r.measure == "score_dynamic" else 1] for v in vals
+                    if v[0 if r.measure == "score_dynamic" else 1] is not None)
+        n = len(xs)
+        rank = xs.index(r.value) + 1
+        assert abs(rank - math.ceil(r.p * n)) <= 0.01 * n, (r, rank, n)
