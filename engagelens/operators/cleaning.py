@@ -70,7 +70,7 @@ def clean_videos(video_raw: DataFrame, zone: str = DEFAULT_ZONE,
     cols = ["bvid", "aid", "category", "title", "desc", "pubdate", "duration", "owner",
             "stat", "tname", "tid", order_col]
     latest = latest_per_key(valid_videos(video_raw).select(*cols), "bvid", order_col)
-    return flatten_video(latest, zone)
+    return flatten_video(latest, zone).select(*CLEAN_VIDEO_COLUMNS)
 
 
 # -------------------------------------------------------------- comments
@@ -134,10 +134,8 @@ def repeat_groups(rows: DataFrame) -> DataFrame:
 
 
 def finish_comments(df: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    return df.select(
-        "bvid", "aid", "rpid", "uid", "uname", "level",
-        epoch_to_local("ctime", zone).alias("ctime"),
-        "like_count", "reply_count", "message")
+    """The clean comment columns, with ctime as local wall-clock time."""
+    return df.withColumn("ctime", epoch_to_local("ctime", zone)).select(*CLEAN_COMMENT_COLUMNS)
 
 
 def clean_comments(comment_raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from engagelens import config
 from engagelens.functions.numeric import nan_to_null
-from engagelens.operators.quality import QUALITY_COLUMNS
+from engagelens.operators.quality import QUALITY_COLUMNS, video_quality
 from engagelens.operators.ranking import dual_rank
 from engagelens.operators.scoring import static_dynamic_scores
-from engagelens.operators.quality import video_quality
 
 MAX_PAGE = 1000
 
