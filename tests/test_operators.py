@@ -320,3 +320,17 @@ def test_approx_quantiles_meet_the_rank_bound(spark):
         n = len(xs)
         rank = xs.index(r.value) + 1
         assert abs(rank - math.ceil(r.p * n)) <= 0.01 * n, (r, rank, n)
+
+
+def test_approx_quantile_job_meets_the_rank_bound(spark, sf001):
+    from engagelens.plans import report_jobs, scoring_jobs
+
+    scored = scoring_jobs.score_videos_job(spark, sf001).collect()
+    for r in report_jobs.approx_score_quantiles_job(spark, sf001).collect():
+        xs = sorted(getattr(s, r.measure) for s in scored if getattr(s, r.measure) is not None)
+        n = len(xs)
+        first = xs.index(r.value) + 1
+        last = n - xs[::-1].index(r.value)
+        target = math.ceil(r.p * n)
+        # Any rank the value occupies may satisfy the bound (ties share a value).
+        assert min(abs(k - target) for k in range(first, last + 1)) <= 0.01 * n, (r, first, last, n)
