@@ -103,19 +103,22 @@ def rank_verdict_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_inference_job(spark: SparkSession, data_dir: str, model_id: str = "lex1",
-                            scorer=None) -> DataFrame:
+                            scorer=None, out: str | None = None) -> DataFrame:
     """Score clean comments with a model and append its probability rows.
 
     Comments the model has already scored are skipped (left-anti on rpid),
     so a resumed or repeated run appends only the missing work.  The default
     model is the built-in lexicon scorer; any scorer (for example one made
-    by ``sentiment.model_scorer``) can be passed instead.
+    by ``sentiment.model_scorer``) can be passed instead.  ``out`` is the
+    probability table to append to (a new one in the run folder by default).
     """
     c = Corpus(spark, data_dir, Workspace(spark, name="inference"))
     scorer = scorer or sentiment.lexicon_scorer()
-    out = c.ws.path("comment_probs")
+    out = out or c.ws.path("comment_probs")
     todo = c.clean_comments
-    if c.ws.exists("comment_probs"):
+    jvm = spark.sparkContext._jvm
+    out_path = jvm.org.apache.hadoop.fs.Path(out, "_SUCCESS")
+    if out_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(out_path):
         done = spark.read.parquet(out).filter(F.col("model_id") == model_id).select("rpid")
         todo = todo.join(done, "rpid", "left_anti")
     staged = c.ws.write(sentiment.score_comments(todo, scorer, model_id), "staged_probs")

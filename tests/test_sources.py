@@ -59,3 +59,13 @@ def test_model_adapter_scores_through_arrow_batches(spark):
     assert set(rows) == {1, 2}
     assert abs(rows[1].probs[1] - 1 / 11) < 1e-6 and abs(rows[2].probs[1] - 7 / 17) < 1e-6
     assert abs(sum(rows[2].probs) - 1) < 1e-6
+
+
+def test_inference_resumes_without_rescoring(spark, sf001):
+    from engagelens.plans import report_jobs
+
+    out = tempfile.mkdtemp(prefix="probs-") + "/comment_probs"
+    first = report_jobs.sentiment_inference_job(spark, sf001, out=out).count()
+    again = report_jobs.sentiment_inference_job(spark, sf001, out=out)
+    assert again.count() == first
+    assert again.select("rpid").distinct().count() == first
