@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm import decontamination, license_scan, quality_rules
+from engagelens.llm import decontamination, license_scan, packing, quality_rules, secret_scan
 from engagelens.llm.texts import read_table
 from engagelens.workspace import Workspace
 
 
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules of their language and source."""
     docs = read_table(spark, data_dir, "documents")
@@ -28,3 +35,24 @@ def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices found in each document."""
     return license_scan.scan(read_table(spark, data_dir, "documents"), Workspace(spark, name="license-scan"))
+
+
+def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in each document, with a digest of those in known forms."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(secret_scan.samples(docs)))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    known = F.filter("spans", lambda s: s.kind != "random")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in the packed training sequences."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file(),
+                          Workspace(spark, name="packing"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
