@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm import decontamination, license_scan, packing, quality_rules, secret_scan
+from engagelens.llm import (chat_format, decontamination, html_text, license_scan, near_duplicates, packing,
+                            quality_rules, secret_scan, toxicity)
 from engagelens.llm.texts import read_table
 from engagelens.workspace import Workspace
 
@@ -56,3 +57,31 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           Workspace(spark, name="packing"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from three quarters of the labels."""
+    measured = Workspace(spark, name="toxicity").write(
+        toxicity.measure(read_table(spark, data_dir, "documents")), "measured")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.train(measured, labels).score(measured)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def html_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page."""
+    return html_text.extract(read_table(spark, data_dir, "pages"))
+
+
+def formatted_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and digest what can be read back."""
+    return chat_format.read_back(chat_format.format_turns(turns))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents on shingles of four words; one document of each is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    found = near_duplicates.group(docs, Workspace(spark, name="near-duplicates"), words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
