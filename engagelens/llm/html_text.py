@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "datalist", "audio", "video"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "datalist", "audio", "video"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Blocks with an empty line around them, and blocks that only start a new line.
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section", "blockquote", "pre", "ul", "ol", "dl", "table", "hr",

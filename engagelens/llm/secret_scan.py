@@ -21,14 +21,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A maximal run of hex digits; shorter ones are no secrets.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
+DIGIT = re.compile("[0-9]")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Shortest token the models judge, and the least mean log-likelihood ratio per character pair.
 RANDOM_LENGTH = 20
-RANDOM_RATIO = 0.7
+RANDOM_RATIO = 1.0
 LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % RANDOM_LENGTH)
 #: The models are fitted on at most about so many documents; every document is scanned.
 TRAINING_DOCUMENTS = 20_000
+LEAST_PAIRS = 200
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = np.zeros(128, dtype=np.int64)
@@ -67,24 +69,28 @@ def count_pairs(samples: DataFrame) -> DataFrame:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character pair, random over ordinary.
 
-    The counts that reach the driver have one row per pair and label.  Unseen
-    pairs get a small share; without samples every ratio is 0 and no token is
-    taken for random.
+    The counts that reach the driver have one row per pair and label.  Rare
+    pairs lean on how common their second character is.  Without enough samples
+    of both kinds every ratio is 0 and no token is taken for random.
     """
     size = len(ALPHABET)
-    counts = np.full((2, size, size), 0.1)
+    counts = np.zeros((2, size, size))
     for row in count_pairs(samples).collect():
         counts[int(row.is_secret), row.pair // size, row.pair % size] += row.n
-    chances = np.log(counts / counts.sum(axis=2, keepdims=True))
-    seen = counts.sum(axis=(1, 2)) > 0.1 * size * size + 50
-    return ((chances[1] - chances[0]) * seen.all()).ravel()
+    if counts.sum(axis=(1, 2)).min() < LEAST_PAIRS:
+        return np.zeros(size * size)
+    single = counts.sum(axis=1) + 0.5
+    single /= single.sum(axis=1, keepdims=True)
+    chances = np.log((counts + 5 * single[:, None, :]) / (counts.sum(axis=2, keepdims=True) + 5))
+    return (chances[1] - chances[0]).ravel()
 
 
 def samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Labelled tokens of about ``documents`` documents: token, is_secret.
 
     Values in known forms are secrets; other words of eight or more characters
-    in the same alphabet are ordinary.
+    in the same alphabet are ordinary.  Words with digits are left out, as they
+    may be the very secrets that have no known form.
     """
     total = docs.count()
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * documents / max(total, 1))
@@ -96,7 +102,8 @@ def samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
                 spans = known_forms(text)
                 found += [(v, True) for _, _, _, v in spans if TOKEN.fullmatch(v) and len(v) >= 16]
                 taken = {v for _, _, _, v in spans}
-                found += [(t, False) for t in set(TOKEN.findall(text)) if len(t) >= 8 and t not in taken]
+                found += [(t, False) for t in set(TOKEN.findall(text))
+                          if len(t) >= 8 and t not in taken and not DIGIT.search(t)]
             yield pd.DataFrame(found, columns=["token", "is_secret"])
 
     return chosen.select("text").mapInPandas(run, "token string, is_secret boolean")
