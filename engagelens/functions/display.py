@@ -47,11 +47,11 @@ def profile_share(s: Column | str) -> Column:
 def count_label(n: Column | str) -> Column:
     """'-' for null; 亿 from 1e8 and 万 from 1e4 with one decimal; else 1,234."""
     v = _c(n)
-    dec = v.cast("decimal(38,0)")
 
     def scaled(div: int, unit: str) -> Column:
-        return F.concat(F.round(dec / F.lit(div).cast("decimal(38,0)"), 1)
-                        .cast("decimal(38,1)").cast("string"), F.lit(unit))
+        raised = v.cast("long") + div // 20  # rounds half up to tenths
+        tenths = (raised - raised % (div // 10)) / (div // 10)
+        return F.concat((tenths / 10).cast("decimal(38,1)").cast("string"), F.lit(unit))
 
     return (F.when(v.isNull(), "-")
             .when(v >= 100_000_000, scaled(100_000_000, "亿"))
@@ -73,7 +73,7 @@ def age_label(as_of: Column, ts: Column | str) -> Column:
     then the date, with the year only when it differs from as_of's year.
     """
     t = _c(ts)
-    secs = F.unix_timestamp(as_of.cast("timestamp")) - F.unix_timestamp(t.cast("timestamp"))
+    secs = F.timestamp_diff("SECOND", t.cast("timestamp_ntz"), as_of.cast("timestamp_ntz"))
     minutes = F.floor(secs / 60)
     hours = F.floor(secs / 3600)
     days = F.floor(secs / 86400)

@@ -16,17 +16,21 @@ _MAX_EPOCH = 253402300799
 def epoch_to_local(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock time in ``zone`` of epoch seconds, as TIMESTAMP_NTZ.
 
-    The cast to TIMESTAMP_NTZ yields the session-zone wall clock and the
-    two-argument convert_timezone converts from the session zone, so the
-    result does not depend on the session time zone.
+    The seconds are added to the epoch's UTC wall clock, so the session time
+    zone and its clock changes play no part.
     """
     col = F.col(c) if isinstance(c, str) else c
-    ntz = F.timestamp_seconds(col).cast("timestamp_ntz")
-    out = F.convert_timezone(None, F.lit(zone), ntz)
-    return F.when(col.between(_MIN_EPOCH, _MAX_EPOCH), out)
+    return F.when(col.between(_MIN_EPOCH, _MAX_EPOCH), _after_epoch(col, zone))
+
+
+def _after_epoch(seconds: Column, zone: str) -> Column:
+    none = F.lit(0)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        none, none, none, seconds.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def instant_to_local(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock time in ``zone`` of a TIMESTAMP (instant) column."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.convert_timezone(None, F.lit(zone), col.cast("timestamp_ntz"))
+    return _after_epoch(F.unix_micros(col).cast("decimal(24,6)") / 1_000_000, zone)

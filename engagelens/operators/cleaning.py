@@ -39,11 +39,14 @@ def valid_videos(video_raw: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col`` (ties: any)."""
+    """One row per key: the row with the greatest ``order_col`` (ties: any).
+
+    A null counts as the least value, so a key without any is kept.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys]
     return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("_row"))
+            .agg(F.max_by(F.struct(*rest), F.struct(order_col)).alias("_row"))
             .select(*keys, "_row.*"))
 
 

@@ -115,12 +115,12 @@ def analyze(requests: DataFrame, raw_videos: DataFrame, replies: DataFrame,
     a name and returns the frame to continue from).
     """
     wanted = parse_request_ids(requests).select("bvid").where(F.col("bvid").isNotNull()).distinct()
-    known = videos.select("bvid")
+    known = stage(videos.select("bvid").join(wanted, "bvid", "left_semi").distinct(), "known")
     candidates = wanted.join(known, "bvid", "left_anti")
     landed = stage(landed_clean_videos(raw_videos.join(candidates, "bvid", "left_semi")),
                    "landed_videos")
     comments = stage(on_demand_comments(replies, landed, comment_probs), "landed_comments")
-    scored = frozen_corpus_score(landed, comments, videos)
+    scored = stage(frozen_corpus_score(landed, comments, videos), "scored")  # ranks join on exact values
     ranked = stage(rank_estimate(scored, scores), "ranked")
     status = (F.when(F.col("_known").isNotNull(), "cached")
               .when(F.col("score_static").isNull(), "failed").otherwise("analyzed"))
@@ -141,4 +141,14 @@ def analyze(requests: DataFrame, raw_videos: DataFrame, replies: DataFrame,
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Rows whose key the target does not hold yet (one per key)."""
-    return rows.dropDuplicates([key]).join(target.select(key), key, "left_anti")
+    return without_stored(rows.dropDuplicates([key]), target, key)
+
+
+def without_stored(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Rows whose key the target does not hold.
+
+    The target is first cut to the keys of ``rows``; as the right side of that
+    semi-join they can be broadcast, so few new rows don't shuffle a large target.
+    """
+    held = target.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(held, key, "left_anti")

@@ -129,8 +129,10 @@ def approx_score_quantiles(scored: DataFrame,
 def mover_validation(videos: DataFrame, scores: DataFrame, n: int = 10) -> DataFrame:
     up = rank_movers(videos, scores, "up", n).withColumn("direction", F.lit("up"))
     down = rank_movers(videos, scores, "down", n).withColumn("direction", F.lit("down"))
-    return (up.unionByName(down).groupBy("direction")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("quality_q").alias("avg_q")))
+    found = (up.unionByName(down).groupBy("direction")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("quality_q").alias("avg_q")))
+    both = videos.sparkSession.createDataFrame([("up",), ("down",)], "direction string")
+    return both.join(found, "direction", "left").select("direction", F.coalesce("n", F.lit(0)).alias("n"), "avg_q")
 
 
 def quality_vs_rank_change(videos: DataFrame, scores: DataFrame, top: int = 1000) -> DataFrame:

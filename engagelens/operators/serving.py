@@ -33,10 +33,18 @@ COMMENT_COLUMNS = ["rpid", "bvid", "aid", "uid", "uname", "user_level", "ctime",
 
 def score_videos(clean_videos: DataFrame, analyzed: DataFrame) -> DataFrame:
     """Quality, both scores and both global ranks for every clean video."""
-    quality = video_quality(analyzed)
-    scores = static_dynamic_scores(clean_videos, quality)
-    ranked = dual_rank(scores.select(*QUALITY_COLUMNS, "score_static", "score_dynamic"))
-    return ranked.select(*SCORE_COLUMNS)
+    return rank_videos(unranked_scores(clean_videos, analyzed))
+
+
+def unranked_scores(clean_videos: DataFrame, analyzed: DataFrame) -> DataFrame:
+    """Quality and both scores of every clean video."""
+    scores = static_dynamic_scores(clean_videos, video_quality(analyzed))
+    return scores.select(*QUALITY_COLUMNS, "score_static", "score_dynamic")
+
+
+def rank_videos(scores: DataFrame) -> DataFrame:
+    """Add both global ranks.  ``scores`` should be stored, as ranks are joined on its values."""
+    return dual_rank(scores).select(*SCORE_COLUMNS)
 
 
 # ------------------------------------------------------------- publishing

@@ -146,7 +146,8 @@ def insert_if_absent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, raw_videos, _ = landed_inputs(corpus)
     rows = incremental.publish_landed(raw_videos)
     fresh = ws.write(incremental.insert_if_absent(store.read("videos"), rows, "bvid"), "appended")
-    store.append_absent("videos", fresh)
+    written = store.append_absent("videos", fresh)
+    ws.write(spark.createDataFrame([(written,)], "rows_written long"), "rows_written")
     return fresh
 
 

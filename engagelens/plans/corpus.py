@@ -75,9 +75,14 @@ class Corpus:
                                                      self.model_id),
                            f"analyzed_comments_{self.model_id}")
 
+    @cached_property
+    def unranked(self) -> DataFrame:
+        """Quality and scores without ranks, for reports that need none."""
+        return self._stage(serving.unranked_scores(self.clean_videos, self.analyzed), "unranked_scores")
+
     @cached_property
     def scored(self) -> DataFrame:
-        return self._stage(serving.score_videos(self.clean_videos, self.analyzed), "scored_videos")
+        return self._stage(serving.rank_videos(self.unranked), "scored_videos")
 
     @cached_property
     def videos(self) -> DataFrame:

@@ -44,16 +44,16 @@ def sentiment_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_quality_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
-    return reports.category_quality_ranking(c.scored, c.clean_videos)
+    return reports.category_quality_ranking(c.unranked, c.clean_videos)
 
 
 def quality_summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
-    return reports.quality_summary_stats(c.scored, c.analyzed)
+    return reports.quality_summary_stats(c.unranked, c.analyzed)
 
 
 def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_score_quantiles(Corpus(spark, data_dir).scored)
+    return reports.approx_score_quantiles(Corpus(spark, data_dir).unranked)
 
 
 def mover_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:

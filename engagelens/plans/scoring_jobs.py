@@ -40,9 +40,7 @@ def static_dynamic_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dual_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global dense ranks by both scores and the rank change between them."""
     c = Corpus(spark, data_dir)
-    q = quality.video_quality(c.analyzed)
-    scores = scoring.static_dynamic_scores(c.clean_videos, q)
-    return ranking.dual_rank(scores.select("bvid", "score_static", "score_dynamic")).select(
+    return ranking.dual_rank(c.unranked.select("bvid", "score_static", "score_dynamic")).select(
         "bvid", "rank_static", "rank_dynamic", "rank_change")
 
 

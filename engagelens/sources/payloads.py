@@ -24,7 +24,11 @@ def parse_envelopes(payload: DataFrame) -> DataFrame:
     code_text = F.col("_env.code")
     is_int = code_text.rlike(r"^-?[0-9]+$")
     code = F.when(is_int, code_text.try_cast("int"))
-    corrupt = (F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull() | code.isNull())
+    # Inside brackets, text after the object makes the JSON invalid or a second item.
+    record = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(record, path, "variant"))
+    strict = (kind("$[0].code") == "BIGINT") & F.try_variant_get(record, "$[1]", "variant").isNull()
+    corrupt = (~F.coalesce(strict, F.lit(False)) | F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull() | code.isNull())
     status = F.lit("error")
     for k, s in STATUS_BY_CODE.items():
         status = F.when(code == k, F.lit(s)).otherwise(status)
@@ -32,7 +36,7 @@ def parse_envelopes(payload: DataFrame) -> DataFrame:
     return (rows.withColumn("code", F.when(~corrupt, code))
             .withColumn("status", F.when(corrupt, F.lit("corrupt")).otherwise(status))
             .withColumn("data", F.when(~corrupt, data))
-            .withColumn("has_data", F.coalesce(~corrupt & data.startswith("{"), F.lit(False)))
+            .withColumn("has_data", F.coalesce(~corrupt & kind("$[0].data").startswith("OBJECT"), F.lit(False)))
             .drop("_env"))
 
 

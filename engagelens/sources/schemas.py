@@ -23,6 +23,13 @@ STAT = T.StructType([
     T.StructField("danmaku", T.LongType()),
 ])
 
+# Crawled records carry three more counters than the clean tables use.
+RAW_STAT = T.StructType(STAT.fields + [
+    T.StructField("now_rank", T.IntegerType()),
+    T.StructField("his_rank", T.IntegerType()),
+    T.StructField("dislike", T.LongType()),
+])
+
 # One crawled video record.
 VIDEO_RAW = T.StructType([
     T.StructField("bvid", T.StringType()),
@@ -33,7 +40,7 @@ VIDEO_RAW = T.StructType([
     T.StructField("pubdate", T.LongType()),
     T.StructField("duration", T.IntegerType()),
     T.StructField("owner", OWNER),
-    T.StructField("stat", STAT),
+    T.StructField("stat", RAW_STAT),
     T.StructField("tname", T.StringType()),
     T.StructField("tid", T.IntegerType()),
     T.StructField("_source", T.StringType()),

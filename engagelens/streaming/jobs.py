@@ -18,6 +18,7 @@ from engagelens.operators import cleaning, incremental, landing, listings, senti
 from engagelens.plans.analyze_jobs import ServingStore
 from engagelens.sources import payloads, schemas
 from engagelens.sources.snapshots import SnapshotTable
+from engagelens.workspace import path_exists
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -158,13 +159,10 @@ def stream_sentiment_scoring(spark: SparkSession, source: str, scorer, model_id:
              "ctime timestamp_ntz, like_count bigint, reply_count bigint, message string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.parquet(out).filter(F.col("model_id") == model_id).select("rpid")
-        except Exception:
-            done = None
         todo = batch.dropDuplicates(["rpid"])
-        if done is not None:
-            todo = todo.join(done, "rpid", "left_anti")
+        if path_exists(spark, out):
+            done = spark.read.parquet(out).filter(F.col("model_id") == model_id)
+            todo = incremental.without_stored(todo, done, "rpid")
         rows = sentiment.score_comments(todo, scorer, model_id, batch_id)
         staged = f"{target}/staging/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(staged)

@@ -7,6 +7,8 @@ import tempfile
 import numpy as np
 
 from compare import assert_same_rows
+from pyspark.sql import functions as F
+
 from engagelens.operators import sentiment
 from engagelens.plans import ingest_jobs
 from engagelens.sources.raw_json import read_raw_comments, read_raw_videos, split_readable
@@ -27,7 +29,9 @@ def test_landed_json_reads_back_equal(spark, sf001):
     videos.write.mode("append").json(f"{folder}/videos")
     back, _ = split_readable(read_raw_videos(spark, f"{folder}/videos"), ws, "videos")
     cols = ["bvid", "aid", "title", "owner", "stat", "tid", "_source"]
-    assert_same_rows(back.select(*cols).toPandas(), videos.select(*cols).toPandas())
+    # Landed details have seven counters; the three others of a crawled record read as null.
+    landed = back.withColumn("stat", F.col("stat").dropFields("now_rank", "his_rank", "dislike"))
+    assert_same_rows(landed.select(*cols).toPandas(), videos.select(*cols).toPandas())
 
 
 def test_unreadable_files_are_set_aside(spark):
