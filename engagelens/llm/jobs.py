@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelens.llm import (chat_format, decontamination, html_text, license_scan, near_duplicates, packing,
-                            quality_rules, secret_scan, toxicity)
+                            quality_rules, repeated_text, secret_scan, toxicity)
 from engagelens.llm.texts import read_table
 from engagelens.workspace import Workspace
 
@@ -85,3 +85,9 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = near_duplicates.group(docs, Workspace(spark, name="near-duplicates"), words=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    found = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"), Workspace(spark, name="repeated-text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
