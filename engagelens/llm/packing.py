@@ -25,7 +25,7 @@ from engagelens.workspace import Workspace
 SEQUENCE = 2048
 END_ID = 1
 #: Words whose ids a worker remembers, some 200 bytes each.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Documents that are encoded and passed on together.
 CHUNK = 256
 
