@@ -31,6 +31,7 @@ VERDICT_STABLE = "评分相对稳定"
 # Serving-table column widths (code points) used when publishing.
 VIDEO_TITLE_WIDTH = 250
 VIDEO_DESCRIPTION_WIDTH = 5000
+OWNER_NAME_WIDTH = 100
 COMMENT_MESSAGE_WIDTH = 1000
 
 

@@ -1,4 +1,4 @@
-"""Epoch seconds to local wall-clock time."""
+"""Epoch seconds and text to wall-clock times."""
 
 from __future__ import annotations
 
@@ -34,3 +34,8 @@ def instant_to_local(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock time in ``zone`` of a TIMESTAMP (instant) column."""
     col = F.col(c) if isinstance(c, str) else c
     return _after_epoch(F.unix_micros(col).cast("decimal(24,6)") / 1_000_000, zone)
+
+
+def text_to_local(c: Column | str) -> Column:
+    """The wall-clock time that a text names; null if no such date and time exists."""
+    return (F.col(c) if isinstance(c, str) else c).try_cast("timestamp_ntz")

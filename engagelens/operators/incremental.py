@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from engagelens import config
 from engagelens.config import ON_DEMAND_QUALITY
 from engagelens.functions.ids import parse_bvid
 from engagelens.functions.text import clean_text, passes_length
@@ -24,6 +25,7 @@ from engagelens.operators.quality import fill_missing_quality, video_quality
 from engagelens.operators.ranking import rank_estimate
 from engagelens.operators.scoring import score_against_corpus
 from engagelens.operators.sentiment import DEFAULT_SENTIMENT, usable_probs, with_sentiment
+from engagelens.operators.taxonomy import with_taxonomy
 
 ON_DEMAND_MAX_PAGES = 15
 
@@ -101,6 +103,13 @@ def publish_landed(raw_videos: DataFrame) -> DataFrame:
     return serving.publish_videos(landed_clean_videos(raw_videos))
 
 
+def stored_form(videos: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Serving rows as on-demand analysis stores them: category from the taxonomy, shorter owner names."""
+    return (with_taxonomy(videos, exact, ranges)
+            .withColumn("owner_name", F.substring("owner_name", 1, config.OWNER_NAME_WIDTH))
+            .select(*serving.VIDEO_COLUMNS))
+
+
 def _keep(df: DataFrame, name: str) -> DataFrame:
     return df
 

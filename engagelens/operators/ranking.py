@@ -40,6 +40,20 @@ def dense_rank_desc(df: DataFrame, value_col: str, out_col: str,
     return df.withColumn("_v", rv).join(ranks, "_v", "left").drop("_v")
 
 
+def value_ranks(stacked: DataFrame) -> DataFrame:
+    """Dense rank ``_r`` (1 = highest) of each distinct value ``_v`` within its ``_k``."""
+    vals = (stacked.where(F.col("_v").isNotNull()).distinct()
+            .withColumn("_b", _bucket(F.col("_v"))))
+    local = vals.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_k", "_b").orderBy(F.desc("_v"))))
+    sizes = vals.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_k").orderBy(F.desc("_b")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("_k", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return local.join(offsets, ["_k", "_b"]).select(
+        "_k", "_v", (F.col("_off") + F.col("_local")).alias("_r"))
+
+
 def dense_ranks_desc(df: DataFrame, columns: dict[str, str],
                      decimals: int = DEFAULT_SCORING.rank_decimals) -> DataFrame:
     """Dense ranks of several columns at once: {value column: rank column}.
@@ -51,16 +65,7 @@ def dense_ranks_desc(df: DataFrame, columns: dict[str, str],
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("_k"), F.round(F.col(k), decimals).alias("_v"))
         for k in columns])).alias("_s")).select("_s.*")
-    vals = (stacked.where(F.col("_v").isNotNull()).distinct()
-            .withColumn("_b", _bucket(F.col("_v"))))
-    local = vals.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_k", "_b").orderBy(F.desc("_v"))))
-    sizes = vals.groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_k").orderBy(F.desc("_b")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select("_k", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    ranks = local.join(offsets, ["_k", "_b"]).select(
-        "_k", "_v", (F.col("_off") + F.col("_local")).alias("_r"))
+    ranks = value_ranks(stacked)
     out = df
     for k, rank_col in columns.items():
         one = ranks.filter(F.col("_k") == k).select(F.col("_v").alias("_v"),

@@ -207,3 +207,18 @@ def quality_tier_counts(export: DataFrame, videos: DataFrame) -> DataFrame:
 def rank_verdict_counts(export: DataFrame, videos: DataFrame) -> DataFrame:
     rows = export.select("bvid", "verdict").join(videos.select("bvid", "category"), "bvid")
     return rows.groupBy("category", "verdict").agg(F.count(F.lit(1)).alias("n"))
+
+
+def release(videos: DataFrame, norms: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every clean video with its scores and scaled metrics.
+
+    Uploaders get a short hash of their id in place of id and name.
+    """
+    anonymous = F.concat(F.lit("UP_"), F.substring(F.sha2(F.col("owner_uid").cast("string"), 256), 1, 8))
+    return (videos.withColumn("owner_anon", anonymous).join(norms, "bvid", "left").join(scored, "bvid", "left").select(
+        "bvid", "aid", "category", "title", "desc", "tname", "tid", "duration", "pubdate", "view_count", "like_count",
+        "coin_count", "favorite_count", "share_count", "reply_count", "danmaku_count", F.col("s_score").alias("S"),
+        F.col("c_score").alias("C"), F.col("d_score").alias("D"), F.col("quality_q").alias("Q"), "comment_count_used",
+        F.col("n_view").alias("norm_view"), F.col("n_like").alias("norm_like"), F.col("n_coin").alias("norm_coin"),
+        F.col("n_favorite").alias("norm_fav"), F.col("n_share").alias("norm_share"), "score_static", "score_dynamic",
+        "rank_static", "rank_dynamic", "rank_change", "owner_anon"))

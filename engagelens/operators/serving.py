@@ -87,11 +87,11 @@ def publish_comments(clean_comments: DataFrame, analyzed: DataFrame, videos: Dat
 
 # ----------------------------------------------------------- read queries
 
-def _check_page(limit: int, offset: int) -> None:
-    if not 1 <= limit <= MAX_PAGE:
-        raise ValueError(f"limit must be within 1..{MAX_PAGE}")
-    if offset < 0:
-        raise ValueError("offset must not be negative")
+def _page_size(limit: int, offset: int) -> int:
+    """The rows a page may hold: at most ``MAX_PAGE``, however many are asked for."""
+    if limit < 1 or offset < 0:
+        raise ValueError("limit must be positive and offset must not be negative")
+    return min(limit, MAX_PAGE)
 
 
 def _page(df: DataFrame, order: list[Column], limit: int, offset: int) -> DataFrame:
@@ -107,15 +107,18 @@ def _page(df: DataFrame, order: list[Column], limit: int, offset: int) -> DataFr
 
 def leaderboard(videos: DataFrame, scores: DataFrame, category: str | None = None,
                 mode: str = "dynamic", limit: int = 20, offset: int = 0) -> DataFrame:
-    """One page of videos by dynamic or static score, optionally in one category."""
+    """One page of videos by dynamic or static score, optionally in one category.
+
+    An empty category doesn't filter, like none.
+    """
     if mode not in ("dynamic", "static"):
         raise ValueError("mode must be 'dynamic' or 'static'")
-    _check_page(limit, offset)
+    limit = _page_size(limit, offset)
     rows = videos.select("bvid", "title", "category", "owner_name", "view_count", "like_count",
                          "coin_count", "favorite_count").join(
         scores.select("bvid", "quality_q", "score_static", "score_dynamic", "rank_static",
                       "rank_dynamic", "rank_change"), "bvid")
-    if category is not None:
+    if category:
         rows = rows.filter(F.col("category") == category)
     score = f"score_{mode}"
     rows = rows.withColumn("current_rank", F.col(f"rank_{mode}"))
@@ -135,16 +138,20 @@ COMMENT_SORTS = {
 
 def comment_browser(comments: DataFrame, bvid: Column | str, sort: str = "hot",
                     label: str | None = None, limit: int = 20, offset: int = 0) -> DataFrame:
-    """One page of a video's comments; unknown sorts fall back to 'hot'."""
-    _check_page(limit, offset)
+    """One page of a video's comments, with each one's ``position`` in the full list.
+
+    Unknown sorts fall back to 'hot' and unknown labels don't filter.
+    """
+    limit = _page_size(limit, offset)
     key = F.lit(bvid) if isinstance(bvid, str) else bvid
     rows = comments.filter(F.col("bvid") == key)
     if label in ("positive", "negative", "neutral"):
         rows = rows.filter(F.col("sentiment_label") == label)
     col, descending = COMMENT_SORTS.get(sort, COMMENT_SORTS["hot"])
     order = [F.desc(col) if descending else F.asc(col), F.asc("rpid")]
-    page = _page(rows, order, limit, offset)
-    return page.select("rpid", "uname", "user_level", "ctime", "like_count", "message",
+    page = _page(rows, order, limit, offset).withColumn(
+        "position", (F.lit(offset) + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
+    return page.select("position", "rpid", "uname", "user_level", "ctime", "like_count", "message",
                        "sentiment_label", "sentiment_score", "confidence", "total")
 
 
@@ -153,7 +160,7 @@ def rank_movers(videos: DataFrame, scores: DataFrame, direction: str = "up",
     """Videos whose rank moves most once quality counts, up or down; no sign filter."""
     if direction not in ("up", "down"):
         raise ValueError("direction must be 'up' or 'down'")
-    _check_page(limit, 0)
+    limit = _page_size(limit, 0)
     rows = videos.select("bvid", "title", "category", "owner_name", "view_count").join(
         scores.select("bvid", "quality_q", "rank_static", "rank_dynamic", "rank_change",
                       "score_static", "score_dynamic"), "bvid")

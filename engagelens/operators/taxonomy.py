@@ -33,10 +33,9 @@ def resolve_tids(tids: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataFr
     return hits
 
 
-def taxonomy_lookup(videos: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Category and sub-category of each video: exact id, id range, tname, or none."""
-    resolved = resolve_tids(videos, exact, ranges)
-    rows = videos.select("bvid", "tid", "tname").join(resolved, "tid", "left")
+def with_taxonomy(videos: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataFrame:
+    """All columns, with category and sub_category by exact id, id range, tname, or none."""
+    rows = videos.join(resolve_tids(videos, exact, ranges), "tid", "left")
     has_tname = F.col("tname").isNotNull() & (F.col("tname") != "")
     category = (F.when(F.col("exact_category").isNotNull(), F.col("exact_category"))
                 .when(F.col("range_category").isNotNull(), F.col("range_category"))
@@ -46,7 +45,13 @@ def taxonomy_lookup(videos: DataFrame, exact: DataFrame, ranges: DataFrame) -> D
            .when(F.col("range_category").isNotNull(), _range_label(F.col("tid")))
            .when(has_tname, F.col("tname"))
            .otherwise(F.lit("")))
-    return rows.select("bvid", "tid", category.alias("category"), sub.alias("sub_category"))
+    return (rows.withColumns({"category": category, "sub_category": sub})
+            .drop("exact_category", "exact_sub", "range_category"))
+
+
+def taxonomy_lookup(videos: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Category and sub-category of each video."""
+    return with_taxonomy(videos, exact, ranges).select("bvid", "tid", "category", "sub_category")
 
 
 def repair_categories(video_raw: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataFrame:

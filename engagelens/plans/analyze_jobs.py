@@ -87,7 +87,9 @@ def run_analysis(store: ServingStore, corpus: Corpus, requests: DataFrame,
     results = ws.write(result.results, f"{tag}/results")
     comments = ws.write(result.new_comments, f"{tag}/new_comments")
     scores = ws.write(result.new_scores, f"{tag}/new_scores")
-    videos = ws.write(result.new_videos, f"{tag}/new_videos")
+    tables = corpus.tables
+    videos = ws.write(incremental.stored_form(result.new_videos, tables.tid_category, tables.tid_range),
+                      f"{tag}/new_videos")
     store.append_absent("comments", comments)
     store.append_absent("video_scores", scores)
     store.append_absent("videos", videos)
@@ -171,6 +173,18 @@ def three_table_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("table_name", "rows_before", "rows_appended", "rows_after"))
 
 
+def settle_ranks(store: ServingStore, ws: Workspace) -> DataFrame:
+    """Replace all stored ranks by those over the whole store; flags the rows that changed."""
+    stored = store.read("video_scores")
+    ranked = ws.write(ranking.rerank(stored), "rerank")
+    snapshot = stored.drop("rank_static", "rank_dynamic", "rank_change").join(
+        ranked.select("bvid", "rank_static", "rank_dynamic", "rank_change"), "bvid")
+    scores_table = store.table("video_scores")
+    scores_table.write(snapshot.select(*stored.columns), scores_table.next_version())
+    ws.write(ranked.agg(F.count_if("changed").alias("changed_rows")), "rerank_changed_rows")
+    return ranked
+
+
 def rerank_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-rank the stored scores after analysed videos were appended.
 
@@ -179,11 +193,22 @@ def rerank_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     corpus, store, ws = _store(spark, data_dir, "rerank")
     run_analysis(store, corpus, corpus.tables.analyze_request, ws, "run1")
-    stored = store.read("video_scores")
-    ranked = ws.write(ranking.rerank(stored), "rerank")
-    snapshot = stored.drop("rank_static", "rank_dynamic", "rank_change").join(
-        ranked.select("bvid", "rank_static", "rank_dynamic", "rank_change"), "bvid")
-    scores_table = store.table("video_scores")
-    scores_table.write(snapshot.select(*stored.columns), scores_table.next_version())
-    ws.write(ranked.agg(F.count_if("changed").alias("changed_rows")), "rerank_changed_rows")
+    ranked = settle_ranks(store, ws)
     return ranked.select("bvid", "rank_static", "rank_dynamic", "rank_change", "changed")
+
+
+def serving_store_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one store, add all requested videos, settle the ranks and read every stored video.
+
+    The requests are then handled again, which finds the added videos stored.
+    """
+    corpus, store, ws = _store(spark, data_dir, "store-cycle")
+    crawled = ws.write(store.read("videos").select("bvid", F.lit("crawled").alias("origin")), "crawled")
+    run_analysis(store, corpus, corpus.tables.analyze_request, ws, "run1")
+    settle_ranks(store, ws)
+    run_analysis(store, corpus, corpus.tables.analyze_request, ws, "run2")
+    return (store.read("videos").select("bvid", "category").join(crawled, "bvid", "left")
+            .join(store.read("video_scores"), "bvid", "left")
+            .select("bvid", F.coalesce("origin", F.lit("requested")).alias("origin"), "category", "quality_q",
+                    "comment_count_used", "score_static", "score_dynamic", "rank_static", "rank_dynamic",
+                    "rank_change"))

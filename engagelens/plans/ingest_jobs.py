@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelens.operators import audit, landing, listings, taxonomy
+from engagelens.operators import audit, incremental, landing, listings, taxonomy
 from engagelens.plans.corpus import Corpus
 from engagelens.sources import payloads
 from engagelens.sources.tables import Tables
@@ -72,6 +72,12 @@ def taxonomy_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.taxonomy_lookup(c.clean_videos, c.tables.tid_category, c.tables.tid_range)
 
 
+def category_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean videos with their category from the taxonomy, as on-demand analysis stores them."""
+    c = Corpus(spark, data_dir)
+    return incremental.stored_form(c.videos, c.tables.tid_category, c.tables.tid_range)
+
+
 def repair_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair status of every raw record; writes the repaired copy of video_raw."""
     t = Tables(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagelens.config import ON_DEMAND_QUALITY
-from engagelens.operators import quality, ranking, scoring
+from engagelens.operators import quality, ranking, reports, scoring, sensitivity
 from engagelens.plans.corpus import Corpus
 from engagelens.workspace import Workspace
 
@@ -55,3 +55,16 @@ def rank_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the clean video, clean comment, analyzed comment and scored tables.
     """
     return Corpus(spark, data_dir, Workspace(spark, name="rank-from-raw")).scored
+
+
+def release_scored_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored video data set for others to use, without uploader ids and names."""
+    c = Corpus(spark, data_dir, Workspace(spark, name="release"))
+    return c.ws.write(reports.release(c.clean_videos, scoring.log_minmax_norms(c.clean_videos), c.scored), "release")
+
+
+def quality_weight_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ranking moves under other weights inside the quality coefficient."""
+    c = Corpus(spark, data_dir)
+    scores = c.ws.write(sensitivity.scores_by_weights(c.clean_videos, quality.video_quality(c.analyzed)), "by_weights")
+    return sensitivity.compare_ranks(c.ws.write(sensitivity.rank_by_weights(scores), "ranks_by_weights"))

@@ -7,6 +7,8 @@ every query runs over the whole tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +37,32 @@ def publish_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.comments
 
 
+LEADERBOARD_COLUMNS = ["bvid", "title", "category", "owner_name", "view_count", "like_count", "coin_count",
+                       "favorite_count", "quality_q", "score_static", "score_dynamic", "rank_static",
+                       "rank_dynamic", "rank_change", "current_rank", "list_position", "total"]
+
+
 def leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page (20 rows) of the dynamic-score leaderboard over all categories."""
     c = Corpus(spark, data_dir)
-    return serving.leaderboard(c.videos, c.video_scores).select(
-        "bvid", "title", "category", "owner_name", "view_count", "like_count", "coin_count",
-        "favorite_count", "quality_q", "score_static", "score_dynamic", "rank_static",
-        "rank_dynamic", "rank_change", "current_rank", "list_position", "total")
+    return serving.leaderboard(c.videos, c.video_scores).select(*LEADERBOARD_COLUMNS)
+
+
+def numbered(pages: list[DataFrame]) -> DataFrame:
+    """All pages in one table; ``call`` numbers them from 1."""
+    return reduce(DataFrame.unionByName, [
+        page.select(F.lit(i).alias("call"), "*") for i, page in enumerate(pages, start=1)])
+
+
+def leaderboard_params_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four leaderboard pages: the largest category in both modes, and two over all categories."""
+    c = Corpus(spark, data_dir, publish=True)
+    largest = (c.videos.where("category <> ''").join(c.video_scores.select("bvid"), "bvid", "left_semi")
+               .groupBy("category").count().orderBy(F.desc("count"), "category").first())
+    category = largest.category if largest else None
+    page = lambda *call: serving.leaderboard(c.videos, c.video_scores, *call).select(*LEADERBOARD_COLUMNS)
+    return numbered([page(category, "static", 10, 3), page(category, "dynamic", 20, 0),
+                     page(None, "static", 5000, 15), page("", "dynamic", 10, 5)])
 
 
 def busiest_video(comments: DataFrame) -> DataFrame:
@@ -52,10 +73,23 @@ def busiest_video(comments: DataFrame) -> DataFrame:
 
 def comment_browser_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page of the most discussed video's comments, hottest first."""
+    rows = busiest_comments(Corpus(spark, data_dir))
+    return serving.comment_browser(rows, F.col("bvid")).drop("position")
+
+
+def busiest_comments(c: Corpus) -> DataFrame:
+    """The published comments of the video that has most of them."""
+    return c.comments.join(F.broadcast(busiest_video(c.comments)), "bvid", "left_semi")
+
+
+def comment_browser_params_job(spark: SparkSession, data_dir: str, bvid: str | None = None) -> DataFrame:
+    """Five pages of one video's comments in different orders; by default the most discussed video's."""
     c = Corpus(spark, data_dir)
-    target = busiest_video(c.comments).withColumnRenamed("bvid", "_target")
-    rows = c.comments.join(F.broadcast(target), F.col("bvid") == F.col("_target"))
-    return serving.comment_browser(rows.drop("_target"), F.col("bvid"))
+    rows = c.ws.write(c.comments.where(F.col("bvid") == bvid) if bvid else busiest_comments(c), "one_video")
+    page = lambda *call: serving.comment_browser(rows, F.col("bvid"), *call)
+    return numbered([page("latest", None, 10, 5), page("sentiment_pos", "negative", 10, 0),
+                     page("sentiment_neg", "positive", 20, 4), page("hot", "neutral", 10, 2),
+                     page("newest", "Positive", 5000, 3)])
 
 
 def rank_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
