@@ -5,9 +5,12 @@ hits a trigger value, so a repeated passage gives the same phrases wherever it
 stands.  Each phrase is taken with the bytes that follow it, up to one short of
 ``LENGTH``, and so holds every string of that length which starts in it.  The
 dictionary keeps each distinct phrase once, with the first document that has it.
-Only the dictionary's strings are brought into order by content; the parse then
-carries the result to all documents.  Repeated text thus costs one dictionary
-entry and a row for each place.
+Every string also has an anchor, the least hash of the shorter strings in it, so
+equal strings have equal anchors.  Only strings whose anchor occurs in phrases of
+several documents are brought into order by content; the parse then carries the
+result to all documents.  Text that stands once thus costs a row for each anchor,
+about one in ten bytes, and repeated text one dictionary entry and a row for each
+place.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from engagelens.workspace import Workspace
 
 LENGTH = 50
+ANCHOR_BYTES = 32
 TRIGGER_BYTES, TRIGGER_EVERY = 16, 128
 CODES = np.random.default_rng(5).integers(1, 2**63, size=(2, 256), dtype=np.uint64)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -57,6 +61,16 @@ def phrases(text: bytes) -> list[tuple[int, bytes]]:
     return [(a, text[a:b + LENGTH - 1]) for a, b in zip(starts, [*starts[1:], last + 1])]
 
 
+def anchors(text: bytes) -> np.ndarray:
+    """The anchor of every string of ``LENGTH`` bytes."""
+    least, width, full = rolling(text, ANCHOR_BYTES), 1, LENGTH - ANCHOR_BYTES + 1
+    while width < full:
+        step = min(width, full - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least.view(np.int64)
+
+
 def parse(docs: DataFrame) -> DataFrame:
     """doc_id, place, phrase (a 128-bit hash) and content of every phrase."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -75,8 +89,26 @@ def parse(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, place long, phrase binary, content binary")
 
 
+def anchored(dictionary: DataFrame) -> DataFrame:
+    """The distinct anchors of each phrase, with its number and first document."""
+    id_type = dictionary.schema["first_doc"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                rows = batch.slice(at, 1024)
+                found = [np.unique(anchors(t.as_py())) for t in rows.column("content")]
+                of = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found)), rows.column("number").take(of), rows.column("first_doc").take(of)],
+                    ["anchor", "number", "first_doc"])
+
+    return dictionary.select("content", "number", "first_doc").mapInArrow(
+        run, f"anchor long, number long, first_doc {id_type}")
+
+
 def strings(dictionary: DataFrame) -> DataFrame:
-    """Every string in the dictionary: two hashes, its phrase, place there and first document."""
+    """Strings with one of their phrase's ``shared`` anchors: two hashes, phrase, place there and first document."""
     id_type = dictionary.schema["first_doc"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +116,15 @@ def strings(dictionary: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 1024):
                 rows = batch.slice(at, 1024)
                 texts = rows.column("content").to_pylist()
-                counts = [len(t) - LENGTH + 1 for t in texts]
-                of = pa.array(np.repeat(np.arange(len(texts)), counts))
+                places = [np.flatnonzero(np.isin(anchors(t), a)) for t, a in zip(texts, rows.column("shared").to_pylist())]
+                of = pa.array(np.repeat(np.arange(len(texts)), [len(p) for p in places]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([rolling(t, LENGTH, seed) for t in texts]).view(np.int64)) for seed in (0, 1)]
-                    + [rows.column("phrase").take(of), pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32()),
+                    [pa.array(np.concatenate([rolling(t, LENGTH, seed)[p] for t, p in zip(texts, places)]).view(np.int64))
+                     for seed in (0, 1)]
+                    + [rows.column("phrase").take(of), pa.array(np.concatenate(places), pa.int32()),
                        rows.column("first_doc").take(of)], ["h1", "h2", "phrase", "at", "first_doc"])
 
-    return dictionary.select("phrase", "content", "first_doc").mapInArrow(
+    return dictionary.select("phrase", "content", "first_doc", "shared").mapInArrow(
         run, f"h1 long, h2 long, phrase binary, at int, first_doc {id_type}")
 
 
@@ -103,8 +136,15 @@ def remove_repeats(docs: DataFrame, workspace: Workspace) -> DataFrame:
     """
     parsed = workspace.write(parse(docs), "parse")
     dictionary = workspace.write(parsed.groupBy("phrase").agg(
-        F.min("doc_id").alias("first_doc"), F.any_value("content").alias("content")), "dictionary")
-    every = strings(dictionary)
+        F.min("doc_id").alias("first_doc"), F.any_value("content").alias("content"))
+        .withColumn("number", F.xxhash64("phrase")), "dictionary")
+    # Phrases that happen to share a number only get anchors they don't need.
+    held = anchored(dictionary)
+    common = (held.groupBy("anchor").agg(F.min("first_doc").alias("low"), F.max("first_doc").alias("high"))
+              .where("low < high").select("anchor"))
+    shared = held.select("anchor", "number").join(common, "anchor").groupBy("number").agg(
+        F.collect_set("anchor").alias("shared"))
+    every = strings(workspace.write(dictionary.join(shared, "number"), "repeated_phrases"))
     owners = (every.groupBy("h1", "h2").agg(F.min("first_doc").alias("owner"), F.max("first_doc").alias("latest"))
               .where("owner < latest").drop("latest"))
     older = (every.join(owners, ["h1", "h2"]).where("owner < first_doc")
