@@ -31,6 +31,8 @@ ON_DEMAND_MAX_PAGES = 15
 
 RESULT_COLUMNS = ["bvid", "status", "comment_count_used", "quality_q", "score_static",
                   "score_dynamic", "est_rank_static", "est_rank_dynamic"]
+RESULT_SCHEMA = ("bvid string, status string, comment_count_used long, quality_q double, score_static double, "
+                 "score_dynamic double, est_rank_static long, est_rank_dynamic long")
 
 
 def parse_request_ids(requests: DataFrame) -> DataFrame:

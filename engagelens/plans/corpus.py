@@ -46,6 +46,10 @@ class Corpus:
             df = df.repartitionByRange(cluster_by, "rpid").sortWithinPartitions(cluster_by, "rpid")
         return self.ws.write(df, name)
 
+    def store_comments(self, clean: DataFrame) -> DataFrame:
+        """The clean comment table, clustered by video."""
+        return self._stage(clean, "clean_comments", cluster_by="bvid")
+
     # ------------------------------------------------------------ inputs
     @property
     def video_raw(self) -> DataFrame:
@@ -66,8 +70,7 @@ class Corpus:
 
     @cached_property
     def clean_comments(self) -> DataFrame:
-        return self._stage(cleaning.clean_comments(self.comment_raw), "clean_comments",
-                           cluster_by="bvid")
+        return self.store_comments(cleaning.clean_comments(self.comment_raw))
 
     @cached_property
     def analyzed(self) -> DataFrame:

@@ -97,7 +97,11 @@ def stream_payload_ingest(spark: SparkSession, source: str, target: str, checkpo
                    batch_id)
 
     _run(_source(spark, source, schemas.API_PAYLOAD, files_per_batch), handle, checkpoint)
-    return videos.latest()
+    final = videos.latest()
+    if final is None:
+        parsed = payloads.parse_envelopes(spark.createDataFrame([], schemas.API_PAYLOAD))
+        return landing.land_raw_videos(parsed, listings.collect_candidates(parsed))
+    return final
 
 
 # ------------------------------------------------------ analyze stream
@@ -137,7 +141,7 @@ def stream_analyze_requests(spark: SparkSession, source: str, store: ServingStor
     _run(_source(spark, source, schemas.ANALYZE_REQUEST, files_per_batch), handle, checkpoint)
     rows = results.read_all()
     if rows is None:
-        return spark.createDataFrame([], "bvid string").select("bvid")
+        return spark.createDataFrame([], incremental.RESULT_SCHEMA)
     first = rows.groupBy("bvid").agg(F.min_by(F.struct(*[c for c in rows.columns
                                                           if c not in ("bvid", "batch")]),
                                               F.col("batch")).alias("_r"))
@@ -171,4 +175,6 @@ def stream_sentiment_scoring(spark: SparkSession, source: str, scorer, model_id:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(source)
     _run(stream, handle, checkpoint)
+    if not path_exists(spark, out):
+        return sentiment.score_comments(spark.createDataFrame([], schema), scorer, model_id, 0)
     return spark.read.parquet(out)

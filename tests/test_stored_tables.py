@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime
+from pathlib import Path
 
+from engagelens.operators import sentiment
 from engagelens.plans import analyze_jobs, cleaning_jobs
+from engagelens.streaming import jobs
 from engagelens.workspace import Workspace
 
 
@@ -45,3 +48,20 @@ def test_store_cycle(spark, sf001):
         values = sorted({round(r[score], 9) for r in rows}, reverse=True)
         assert all(values[r[rank] - 1] == round(r[score], 9) for r in rows)
     assert all(r.category and abs(r.quality_q - results[r.bvid].quality_q) < 1e-9 for r in rows if r.bvid in added)
+
+
+def test_comments_are_counted_while_written(spark, sf001):
+    stored = Path(cleaning_jobs.clean_comments_job(spark, sf001).inputFiles()[0].removeprefix("file:")).parents[1]
+    got = spark.read.parquet(str(stored / "clean_comments_counts"))
+    want = cleaning_jobs.cleaning_funnel_job(spark, sf001).where("dataset = 'comment'")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streams_without_arrivals_are_empty_tables(spark, tmp_path):
+    (tmp_path / "none").mkdir()
+    args = lambda name: (str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+    source = str(tmp_path / "none")
+    raw = jobs.stream_payload_ingest(spark, source, *args("payload"))
+    assert raw.isEmpty() and {"bvid", "stat", "fetched_at"} <= set(raw.columns)
+    scored = jobs.stream_sentiment_scoring(spark, source, sentiment.lexicon_scorer(), "m", *args("scores"))
+    assert scored.isEmpty() and {"rpid", "model_id", "probs"} <= set(scored.columns)
