@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 from pathlib import Path
 
-from engagelens.operators import sentiment
+import pytest
+
+from engagelens.operators import sentiment, serving
 from engagelens.plans import analyze_jobs, cleaning_jobs
 from engagelens.streaming import jobs
 from engagelens.workspace import Workspace
@@ -65,3 +67,11 @@ def test_streams_without_arrivals_are_empty_tables(spark, tmp_path):
     assert raw.isEmpty() and {"bvid", "stat", "fetched_at"} <= set(raw.columns)
     scored = jobs.stream_sentiment_scoring(spark, source, sentiment.lexicon_scorer(), "m", *args("scores"))
     assert scored.isEmpty() and {"rpid", "model_id", "probs"} <= set(scored.columns)
+
+
+def test_pages_reject_unknown_modes_and_offsets(spark):
+    none = spark.range(0)
+    with pytest.raises(ValueError, match="mode"):
+        serving.leaderboard(none, none, mode="newest")
+    with pytest.raises(ValueError, match="offset"):
+        serving.leaderboard(none, none, offset=-1)
