@@ -1,12 +1,15 @@
 """Find license statements: known phrases, and text close to a known notice.
 
 Phrases are counted wherever their words stand consecutively.  Notices are found
-by a set-similarity join of the corpus's lines with a list of notice texts: a
-line matches when it holds at least ``CONTAINMENT`` of a notice's distinct words.
-The join is exact.  Words are ordered by how many lines hold them, rarest first.
-A match needs k words of a notice with n, so it must share one of the notice's
-n - k + 1 rarest (prefix filter), have k words at all (length filter), and have
-enough words left after the first shared one (positional filter).
+by a set-similarity join of the corpus's text blocks with a list of notice texts.
+A block is a line, or a run of consecutive words about as long as the notice,
+which may span line breaks, since notices are often wrapped.  It matches when it
+holds at least ``CONTAINMENT`` of a notice's distinct words.
+The join is exact.  Words are ordered by how many documents hold them, rarest
+first.  A match needs k words of a notice with n, so it must share one of the
+notice's n - k + 1 rarest (prefix filter), stand in a document with k words of the
+notice at all (length filter), and have enough words left after the first shared
+one (positional filter).
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagelens.llm.texts import count_words, spaced_words
+from engagelens.llm.texts import count_words, let, spaced_words
 from engagelens.workspace import Workspace
 
 CONTAINMENT = 0.9
@@ -78,46 +81,62 @@ def scan_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFram
         .alias("base_labels"))
 
 
-def notice_words(notices: list[tuple[str, str]]) -> list[set[str]]:
-    """Distinct lower-case words of each notice."""
-    return [set("".join(c if c.isalnum() else " " for c in text.lower()).split()) for _, text in notices]
+def notice_words(notices: list[tuple[str, str]]) -> list[list[str]]:
+    """Lower-case words of each notice in order."""
+    return ["".join(c if c.isalnum() else " " for c in text.lower()).split() for _, text in notices]
+
+
+def most_shared(word: Column) -> Column:
+    """Most distinct words of a notice in one block of a document around ``word``.
+
+    Blocks are the document's lines and its runs of ``span`` words.  A run is only
+    tried where the words within reach of ``word`` hold enough of the notice.
+    """
+    shared = lambda block: F.size(F.array_intersect(block, F.col("notice_words")))
+    lines = F.transform(F.split("text", "\n"), lambda line: shared(F.split(search_words(line), " ")))
+    span = F.col("span")
+    runs = lambda near: F.when(shared(near) >= F.col("need"), F.array_max(F.transform(
+        F.sequence(F.lit(1), F.size(near)), lambda i: shared(F.slice(near, i, span)))))
+    places = F.array_compact(F.transform("words", lambda w, i: F.when(w == word, i + 1)))
+    around = F.transform(places, lambda i: let(
+        F.slice("words", F.greatest(i - span + 1, F.lit(1)), F.least(i, span) + span - 1), runs))
+    return F.greatest(F.array_max(lines), F.array_max(around))
 
 
 def match_notices(docs: DataFrame, workspace: Workspace, notices: list[tuple[str, str]] = NOTICES,
                   containment: float = CONTAINMENT) -> DataFrame:
-    """Every line that holds enough of a notice: doc_id, line, label, score.
+    """Every notice that some block of a document holds enough of: doc_id, notice, label, score.
 
-    ``score`` is the share of the notice's words found in the line.  Only words
-    of some notice can count, so lines are reduced to those first; the global
-    frequencies and the index that are broadcast have one entry per notice word.
+    ``score`` is the largest share of the notice's words found in one block.  The
+    frequencies that are collected and the index that is broadcast have one entry
+    per notice word.
     """
-    spark, sets = docs.sparkSession, notice_words(notices)
-    vocabulary = sorted(set().union(*sets))
-    known = F.array(*[F.lit(w) for w in vocabulary])
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "text"))
-    reduced = lines.select("doc_id", "line", F.array_intersect(
-        F.split(search_words(F.col("text")), " "), known).alias("words")).where(F.size("words") > 0)
-    least = min(math.ceil(containment * len(s)) for s in sets)
-    reduced = workspace.write(reduced.where(F.size("words") >= least), "notice_words_by_line")
-
-    counts = {r.word: r.n for r in reduced.select(F.explode("words").alias("word"))
+    spark, texts = docs.sparkSession, notice_words(notices)
+    vocabulary = sorted(set().union(*texts))
+    words = F.split(search_words(F.col("text")), " ")
+    literals = lambda values: F.array(*[F.lit(v) for v in values])
+    counts = {r.word: r.n for r in docs.select(F.explode(F.array_intersect(words, literals(vocabulary))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row per notice word at most
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     entries = []
-    for number, words in enumerate(sets):
-        ordered, need = sorted(words, key=rank.get), math.ceil(containment * len(words))
-        entries += [(w, rank[w], number, notices[number][0], ordered, len(words) - i, need)
-                    for i, w in enumerate(ordered[:len(words) - need + 1])]
-    index = spark.createDataFrame(entries, "word string, word_rank int, notice int, label string, "
-                                           "notice_words array<string>, words_left int, need int")
-    prefix = F.array(*[F.lit(w) for w in sorted({e[0] for e in entries})])
-    candidates = (reduced.withColumn("word", F.explode(F.array_intersect("words", prefix)))
+    for number, text in enumerate(texts):
+        ordered = sorted(set(text), key=rank.get)
+        need, span = math.ceil(containment * len(ordered)), math.ceil(len(text) / containment)
+        entries += [(w, number, notices[number][0], ordered, len(ordered) - i, need, span)
+                    for i, w in enumerate(ordered[:len(ordered) - need + 1])]
+    index = spark.createDataFrame(entries, "word string, notice int, label string, notice_words array<string>, "
+                                           "words_left int, need int, span int")
+    prefix = literals(sorted({e[0] for e in entries}))
+    candidates = (docs.select("doc_id", "text", words.alias("words"))
+                  .withColumn("word", F.explode(F.array_intersect("words", prefix)))
                   .join(F.broadcast(index), "word")
-                  .where((F.size("words") >= F.col("need")) & (F.col("words_left") >= F.col("need"))))
-    shared = F.size(F.array_intersect("words", "notice_words"))
-    return (candidates.withColumn("shared", shared).where("shared >= need")
-            .groupBy("doc_id", "line", "notice", "label")
-            .agg(F.max(F.col("shared") / F.size("notice_words")).alias("score")))
+                  .where((F.size(F.array_intersect("words", "notice_words")) >= F.col("need"))
+                         & (F.col("words_left") >= F.col("need"))))
+    found = (candidates.select("doc_id", "notice", "label", "need", F.size("notice_words").alias("size"),
+                               F.explode(F.array(most_shared(F.col("word")))).alias("shared"))
+             .where("shared >= need").groupBy("doc_id", "notice", "label")
+             .agg(F.max(F.col("shared") / F.col("size")).alias("score")))
+    return workspace.write(found, "notices")
 
 
 def scan(docs: DataFrame, workspace: Workspace) -> DataFrame:

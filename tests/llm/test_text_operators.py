@@ -76,6 +76,17 @@ def test_notice_join_finds_every_match(spark):
     assert {(f.doc_id, f.label) for f in found} == want
 
 
+def test_notices_wrapped_over_lines(spark):
+    grant = dict(license_scan.NOTICES[3:4])["mit"].split()
+    wrapped = "# " + "\n# ".join(" ".join(grant[i:i + 8]) for i in range(0, len(grant), 8))
+    apart = "\n".join(w + " filler" * 30 for w in grant)
+    texts = [f"{prose(1, 300)}\n{wrapped}\n{prose(2, 300)}", apart, wrapped.replace("granted", "given"),
+             apart.replace("\n", " ")]
+    got = rows(license_scan.scan(documents(spark, texts), Workspace(spark)))
+    assert [got[i].labels for i in range(4)] == ["mit", "", "mit", "mit"]
+    assert got[0].score == 1 and 0.9 <= got[2].score < 1
+
+
 @pytest.mark.parametrize("most_anchors", [0, 1000])
 def test_benchmark_hits_match_brute_force(spark, texts, most_anchors):
     norm = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
