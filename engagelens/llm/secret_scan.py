@@ -2,11 +2,13 @@
 
 Two character-pair models are trained from labelled samples, one on random
 strings such as keys, one on ordinary identifiers and words.  A long token is
-taken for a secret when the first model explains it clearly better.
+taken for a secret when the first model explains it clearly better.  Both models
+also learn from a few fixed samples, so that they work on any corpus.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -28,14 +30,36 @@ KINDS = ("assign", "access", "hex", "random")
 RANDOM_LENGTH = 20
 RANDOM_RATIO = 1.0
 LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % RANDOM_LENGTH)
-#: The models are fitted on at most about so many documents; every document is scanned.
-TRAINING_DOCUMENTS = 20_000
-LEAST_PAIRS = 200
+#: Ordinary words are learned from about so many documents, secrets in known forms from all.
+ORDINARY_DOCUMENTS = 20_000
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODES = np.zeros(128, dtype=np.int64)
 CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
+#: Samples that both models start from: generated strings, and common words and identifiers.
+_GENERATOR = random.Random(11)
+RANDOM_SAMPLES = ["".join(_GENERATOR.choices(ALPHABET[:62], k=40)) for _ in range(200)]
+ORDINARY_SAMPLES = """
+according additional administration application architecture authentication available background beautiful benchmark
+business certificate character collection commercial communication community comparison configuration connection
+construction containers continue controller conversation customers database decision department description
+development different difficult directory distribution documentation education electronic employees engineering
+environment especially everything exception experience expression following foundation framework function
+generation government hardware historical identifier implementation important including independent individual
+industry information infrastructure initialize insurance integration interesting international interpretation
+investment knowledge language leadership literature management manufacturing material mathematics measurement
+message microphone national necessary neighbourhood networking operation opportunity organization original
+parameters particular performance permission personality photography physical political population position
+possibility president previous production professional programming properties publication question reasonable
+recommendation reference registration relationship repository representation requirements research resources
+responsibility restaurant revolution satellite scientific security september significant situation software
+something statement statistics structure successful technology telephone temperature themselves throughout
+traditional transaction transportation understanding university validation whatever yesterday
+getElementById toString createConnection readTimeoutMillis userAccountService max_retry_count is_not_available
+docs/getting-started/installation src/main/resources/templates static/images/background-large
+"""
+
 
 def known_forms(text: str) -> list[tuple[int, int, int, str]]:
     """Spans of the three known forms: (start, kind, end, value)."""
@@ -69,44 +93,47 @@ def count_pairs(samples: DataFrame) -> DataFrame:
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each character pair, random over ordinary.
 
-    The counts that reach the driver have one row per pair and label.  Rare
-    pairs lean on how common their second character is.  Without enough samples
-    of both kinds every ratio is 0 and no token is taken for random.
+    The counts that reach the driver have one row per pair and label; those of
+    the fixed samples are added.  Rare pairs lean on how common their second
+    character is.
     """
     size = len(ALPHABET)
-    counts = np.zeros((2, size, size))
+    counts = np.zeros((2, size * size))
+    for label, tokens in enumerate((ORDINARY_SAMPLES.split(), RANDOM_SAMPLES)):
+        np.add.at(counts[label], np.concatenate([pairs(t) for t in tokens]), 1)
     for row in count_pairs(samples).collect():
-        counts[int(row.is_secret), row.pair // size, row.pair % size] += row.n
-    if counts.sum(axis=(1, 2)).min() < LEAST_PAIRS:
-        return np.zeros(size * size)
+        counts[int(row.is_secret), row.pair] += row.n
+    counts = counts.reshape(2, size, size)
     single = counts.sum(axis=1) + 0.5
     single /= single.sum(axis=1, keepdims=True)
     chances = np.log((counts + 5 * single[:, None, :]) / (counts.sum(axis=2, keepdims=True) + 5))
     return (chances[1] - chances[0]).ravel()
 
 
-def samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Labelled tokens of about ``documents`` documents: token, is_secret.
+def samples(docs: DataFrame, documents: int = ORDINARY_DOCUMENTS) -> DataFrame:
+    """Labelled tokens: token, is_secret.
 
-    Values in known forms are secrets; other words of eight or more characters
-    in the same alphabet are ordinary.  Words with digits are left out, as they
-    may be the very secrets that have no known form.
+    Values in known forms are secrets, and are taken from every document, as they
+    may be rare.  Other words of eight or more characters in the same alphabet are
+    ordinary; about ``documents`` documents give enough of them.  Words with digits
+    are left out, as they may be the very secrets that have no known form.
     """
     total = docs.count()
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * documents / max(total, 1))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * documents / max(total, 1)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = []
-            for text in frame.text.fillna(""):
+            for text, ordinary in zip(frame.text.fillna(""), frame.ordinary):
                 spans = known_forms(text)
                 found += [(v, True) for _, _, _, v in spans if TOKEN.fullmatch(v) and len(v) >= 16]
-                taken = {v for _, _, _, v in spans}
-                found += [(t, False) for t in set(TOKEN.findall(text))
-                          if len(t) >= 8 and t not in taken and not DIGIT.search(t)]
+                if ordinary:
+                    taken = {v for _, _, _, v in spans}
+                    found += [(t, False) for t in set(TOKEN.findall(text))
+                              if len(t) >= 8 and t not in taken and not DIGIT.search(t)]
             yield pd.DataFrame(found, columns=["token", "is_secret"])
 
-    return chosen.select("text").mapInPandas(run, "token string, is_secret boolean")
+    return docs.select("text", chosen.alias("ordinary")).mapInPandas(run, "token string, is_secret boolean")
 
 
 def random_tokens(text: str, ratios: np.ndarray) -> list[tuple[int, int, int, str]]:

@@ -154,6 +154,25 @@ def test_secrets(spark):
     assert clean[62].text == "bare [secret] here" and clean[62].n_chars == 18 and clean[60].text is None
 
 
+def test_random_tokens_where_known_forms_are_rare(spark):
+    r = random.Random(4)
+    # All credentials here are made up for the test.
+    key = "".join(r.choices(secret_scan.ALPHABET[:62], k=40))
+    plain = "internationalisation of user_account_settings and antidisestablishmentarianism"
+    for texts in ([f"bare {key} here"], [plain] * 50 + [f"bare {key} here"]):
+        docs = documents(spark, texts)
+        clean = rows(secret_scan.redact(docs, secret_scan.train(secret_scan.samples(docs))))
+        assert [clean[i].text for i in range(len(texts))] == texts[:-1] + ["bare [secret] here"]
+
+
+def test_secret_samples_come_from_every_document(spark):
+    # All credentials here are made up for the test.
+    docs = documents(spark, [f"password: {'Zq9' * 6}{i:03} ordinaryword" for i in range(100)])
+    found = secret_scan.samples(docs, documents=10).groupBy("is_secret").count().collect()
+    counts = {f.is_secret: f["count"] for f in found}
+    assert counts[True] == 100 and counts.get(False, 0) < 60
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Insults made up for the test.
     texts = [prose(i, 60) + (" you stupid idiot, what a loser" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
