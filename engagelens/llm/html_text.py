@@ -29,6 +29,8 @@ IMPLIED = {
     "tbody": ({"tbody", "thead", "tfoot"}, {"table"}), "tfoot": ({"tbody", "thead", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 } | {tag: ({"p"}, {"td", "th", "li", "table", "button"}) for tag in APART | {"div", "address"}}
+#: What may stand in a head; any other tag, and text, ends a head that is still open.
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 NEW_LINE, NEW_BLOCK = 1, 2
@@ -106,6 +108,8 @@ class Page(HTMLParser):
         return NEW_BLOCK if tag in APART else NEW_LINE if tag in LINES or tag == "br" else ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_from(len(self.open) - 1)
         if tag in IMPLIED and (i := self.nearest(*IMPLIED[tag])):
             self.close_from(i)
         parent, given = self.open[-1], dict(attrs)
@@ -125,6 +129,8 @@ class Page(HTMLParser):
             self.close_from(i)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not SPACE.fullmatch(data):
+            self.close_from(len(self.open) - 1)
         if not self.open[-1].hidden:
             kept = self.nearest({"pre", "textarea"}, {"td", "th", "li"})
             self.open[-1].parts.append(data.replace(" ", FIXED_SPACE) if kept else SPACE.sub(" ", data))

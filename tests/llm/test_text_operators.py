@@ -219,6 +219,14 @@ def test_page_text():
     assert html_text.render("<b>" * 5000 + "deep") == "deep"
 
 
+def test_page_with_an_open_head():
+    for page in ("<html><head><title>T</title><p>Hello", "<head><meta charset=x>\n<title>T</title>\n Hello",
+                 "<head><style>no</style><script>no</script><div>Hello</div>", "<head><title>T</title></head><body>Hello",
+                 "<head>\n<title>T</title><body><p>Hello"):
+        assert html_text.render(page) == "Hello", page
+    assert html_text.render("<head> <title>T</title> <noscript>no</noscript> <template><p>no</template> </head>") == ""
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [None]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id string, text string")
