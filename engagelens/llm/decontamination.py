@@ -29,12 +29,12 @@ def word_list(spaced: Column) -> Column:
 def benchmark_windows(benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """Distinct windows of all items: passage, n_window_words, anchor, items.
 
-    Items that are null or hold no word have none.  Copies of an item and items
-    that share a passage share its windows.
+    Items whose text is null or holds no word have none.  Copies of an item and
+    items that share a passage share its windows.  An item without an id has
+    windows too, but isn't listed in ``items``.
     """
-    items = (benchmark.where("item_id IS NOT NULL")
-             .select(F.col("item_id").cast("string").alias("item_id"),
-                     word_list(ascii_lower(spaced_words(F.col("text")))).alias("words"))
+    items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"),
+                              word_list(ascii_lower(spaced_words(F.col("text")))).alias("words"))
              .where(F.size("words") > 0)
              .withColumn("n", F.least(F.size("words"), F.lit(length))))
     passages = items.select("item_id", F.col("n").alias("n_window_words"), F.explode(F.transform(

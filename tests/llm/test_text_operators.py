@@ -107,6 +107,14 @@ def test_benchmark_hits_match_brute_force(spark, texts, most_anchors):
     assert {r.doc_id: r.n_words for r in counted.collect()} == {i: len(norm(t)) for i, t in enumerate(texts)}
 
 
+def test_benchmark_items_without_an_id(spark):
+    docs = documents(spark, [prose(1, 40), prose(2, 40), None])
+    benchmark = spark.createDataFrame([(None, prose(1, 40)), ("a", "café " * 12)], "item_id string, text string")
+    found = rows(decontamination.report(docs, benchmark, Workspace(spark)))
+    assert [(found[i].n_hit, found[i]["items"]) for i in range(3)] == [(40, []), (0, []), (0, [])]
+    assert set(rows(decontamination.clean(docs, benchmark, Workspace(spark)))) == {1, 2}
+
+
 def test_near_duplicates_match_brute_force(spark, texts):
     more = texts + [prose(9, 200)] * 3 + [prose(9, 200) + f" end{i}" for i in range(20)]
     got = rows(near_duplicates.group(documents(spark, more), Workspace(spark), words=4))
