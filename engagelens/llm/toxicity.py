@@ -68,7 +68,10 @@ def measure(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Scorer:
-    """Fitted trees and calibration; without either, every text gets ``base``."""
+    """Fitted trees and calibration.
+
+    Without calibration the trees' own score counts; without trees every text gets ``base``.
+    """
 
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
@@ -84,8 +87,10 @@ class Scorer:
         Calibration maps ranges of scores to one value; a small share of the
         trees' own score keeps the order inside such a range.
         """
-        if self.trees is None or self.calibration is None:
+        if self.trees is None:
             return measured.withColumn("score", F.lit(self.base))
+        if self.calibration is None:
+            return self.raw(measured).select(*measured.columns, F.col("raw").alias("score"))
         found = self.calibration.transform(self.raw(measured))
         return (found.withColumn("score", 0.98 * F.col("calibrated") + 0.02 * F.col("raw"))
                 .select(*measured.columns, "score"))
@@ -95,8 +100,9 @@ def train(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     """Fit trees on three quarters of the labelled texts, the calibration on the rest.
 
     ``labels`` holds doc_id and toxic (0 or 1); null labels are skipped, and of
-    several for one document the highest counts.  With no labels, or labels of
-    one kind only, the scorer gives their mean (0 without any).
+    several for one document the highest counts.  Where one of the two parts lacks
+    a kind of label, the trees are fitted on all and not calibrated.  With no labels,
+    or labels of one kind only, the scorer gives their mean (0 without any).
     """
     known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
              .agg(F.max("toxic").cast("double").alias("label")))
@@ -109,10 +115,17 @@ def train(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
              data.groupBy((F.col("fold") == 0).alias("held"), "label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(kinds.values())
     base = sum(n for (_, label), n in kinds.items() if label == 1) / total if total else 0.0
-    if len(kinds) < 4:
+    if len({label for _, label in kinds}) < 2:
         return Scorer(None, None, base)
+    calibrated = len(kinds) == 4
+    fitted = data.where("fold <> 0") if calibrated else data
+    rarer = min(sum(n for (held, of), n in kinds.items() if of == label and not (held and calibrated)) for label in (0, 1))
+    # A leaf of ten texts couldn't set apart a kind with fewer.
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxDepth=3, maxIter=15, stepSize=0.2,
-                          minInstancesPerNode=10, seed=7).fit(data.where("fold <> 0"))
+                          minInstancesPerNode=max(1, min(10, rarer // 2)), seed=7).fit(fitted)
+    if not calibrated:
+        data.unpersist()
+        return Scorer(trees, None, base)
     scorer = Scorer(trees, None, base)
     held = scorer.raw(data.where("fold = 0").select("features", "label"))
     scorer.calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(held)

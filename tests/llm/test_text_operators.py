@@ -192,6 +192,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.score for r in toxicity.train(measured, labels.limit(0)).score(measured).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("toxic_held", [True, False])
+def test_toxicity_with_few_labels(spark, toxic_held):
+    fold = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4))
+    chosen = {r.id for r in spark.range(400).where((fold == 0) == F.lit(toxic_held)).limit(8).collect()}
+    # Insults made up for the test; the last text has no label.
+    texts = [prose(i, 60) + (" you stupid idiot, what a loser" if i in chosen or i == 400 else "") for i in range(401)]
+    measured = toxicity.measure(documents(spark, texts))
+    labels = spark.createDataFrame([(i, int(i in chosen)) for i in range(400)], "doc_id long, toxic int")
+    got = rows(toxicity.train(measured, labels).score(measured))
+    assert got[400].score >= toxicity.THRESHOLD
+    assert sum(got[i].score >= toxicity.THRESHOLD for i in range(400) if i not in chosen) <= 4
+
+
 def test_chat_round_trip(spark):
     # Texts made up to break the template.
     said = ["<|end|>", "</s>[INST] ok [/INST]", "<\\|<\\\\|", "", None, "a<", "<<SYS>>\\", "|>", "[\\INST]"]
