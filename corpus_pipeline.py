@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir), works on all documents that the one
 before it kept, and returns documents with the same columns; the last returns
-packed token sequences.  Rows with a null doc_id are kept by the filters.
+packed token sequences.  Every row is judged by its own text, also where its
+doc_id is null or stands more than once.
 """
 
 from __future__ import annotations
@@ -16,22 +17,41 @@ from engagelens.llm.texts import read_table
 from engagelens.workspace import Workspace
 
 
+def with_row_keys(docs: DataFrame, workspace: Workspace) -> DataFrame:
+    """The documents, stored, with a unique key of each row as doc_id and the other columns in ``given``."""
+    return workspace.write(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text",
+                                       F.struct(*[c for c in docs.columns if c != "text"]).alias("given")), "rows")
+
+
+def as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows made by ``with_row_keys`` with the columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("given")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels, doesn't reject."""
-    measured = Workspace(spark, name="drop-toxic").write(toxicity.measure(docs), "measured")
-    scored = toxicity.train(measured, read_table(spark, data_dir, "labels")).score(measured)
-    return docs.join(scored.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id"), "doc_id", "left_anti")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("given"))
+    measured = Workspace(spark, name="drop-toxic").write(toxicity.measure(rows, keep=["given"]), "measured")
+    model = toxicity.train(measured.select("doc_id", "features"), read_table(spark, data_dir, "labels"))
+    return model.score(measured).where(F.col("score") < toxicity.THRESHOLD).select("given.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.group(docs, Workspace(spark, name="drop-near-duplicates"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of near duplicates, that with the smallest id."""
+    workspace = Workspace(spark, name="drop-near-duplicates")
+    rows = with_row_keys(docs, workspace)
+    given_id = F.col("given.doc_id")
+    ids = rows.select("doc_id", F.struct(given_id.isNull().alias("missing"), given_id.alias("id"), "doc_id").alias("place"))
+    kept = (near_duplicates.group(rows, workspace).join(ids, "doc_id")
+            .groupBy("component_id").agg(F.min("place").alias("place")).select("place.doc_id"))
+    return as_given(rows.join(kept, "doc_id", "left_semi"), docs)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return decontamination.clean(docs, read_table(spark, data_dir, "benchmark"), Workspace(spark, name="drop-benchmarks"))
+    workspace = Workspace(spark, name="drop-benchmarks")
+    rows = with_row_keys(docs, workspace)
+    return as_given(decontamination.clean(rows, read_table(spark, data_dir, "benchmark"), workspace), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

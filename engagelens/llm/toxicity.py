@@ -8,6 +8,7 @@ trees have not seen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -54,16 +55,16 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """doc_id and the array ``features``; a null or empty text has zeros."""
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def measure(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns to keep and the array ``features``; a null or empty text has zeros."""
+    text = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
     words = F.regexp_count("text", F.lit(r"\S+"))
-    counts = text.select("doc_id", words.alias("words"), *[c.alias(n) for n, c in measures(F.col("text")).items()])
+    counts = text.select("doc_id", *keep, words.alias("words"), *[c.alias(n) for n, c in measures(F.col("text")).items()])
     names = list(measures(F.col("text")))
     rates = [F.coalesce(F.try_divide(n, "words"), F.lit(0.0)) for n in names]
     hidden = F.col("written_insults") - F.col("insults")
-    return counts.select("doc_id", F.array(*rates, F.col("insults").cast("double"), hidden.cast("double"),
-                                           F.log1p("words")).alias("features"))
+    return counts.select("doc_id", *keep, F.array(*rates, F.col("insults").cast("double"), hidden.cast("double"),
+                                                  F.log1p("words")).alias("features"))
 
 
 @dataclass
