@@ -7,9 +7,8 @@ which may span line breaks, since notices are often wrapped.  It matches when it
 holds at least ``CONTAINMENT`` of a notice's distinct words.
 The join is exact.  Words are ordered by how many documents hold them, rarest
 first.  A match needs k words of a notice with n, so it must share one of the
-notice's n - k + 1 rarest (prefix filter), stand in a document with k words of the
-notice at all (length filter), and have enough words left after the first shared
-one (positional filter).
+notice's n - k + 1 rarest (prefix filter), and stand in a document with k words of
+the notice at all (length filter).
 """
 
 from __future__ import annotations
@@ -122,16 +121,15 @@ def match_notices(docs: DataFrame, workspace: Workspace, notices: list[tuple[str
     for number, text in enumerate(texts):
         ordered = sorted(set(text), key=rank.get)
         need, span = math.ceil(containment * len(ordered)), math.ceil(len(text) / containment)
-        entries += [(w, number, notices[number][0], ordered, len(ordered) - i, need, span)
-                    for i, w in enumerate(ordered[:len(ordered) - need + 1])]
+        entries += [(w, number, notices[number][0], ordered, need, span)
+                    for w in ordered[:len(ordered) - need + 1]]
     index = spark.createDataFrame(entries, "word string, notice int, label string, notice_words array<string>, "
-                                           "words_left int, need int, span int")
+                                           "need int, span int")
     prefix = literals(sorted({e[0] for e in entries}))
     candidates = (docs.select("doc_id", "text", words.alias("words"))
                   .withColumn("word", F.explode(F.array_intersect("words", prefix)))
                   .join(F.broadcast(index), "word")
-                  .where((F.size(F.array_intersect("words", "notice_words")) >= F.col("need"))
-                         & (F.col("words_left") >= F.col("need"))))
+                  .where(F.size(F.array_intersect("words", "notice_words")) >= F.col("need")))
     found = (candidates.select("doc_id", "notice", "label", "need", F.size("notice_words").alias("size"),
                                F.explode(F.array(most_shared(F.col("word")))).alias("shared"))
              .where("shared >= need").groupBy("doc_id", "notice", "label")
