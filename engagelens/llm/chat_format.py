@@ -126,9 +126,10 @@ def format_records(records: DataFrame) -> DataFrame:
             found = pd.DataFrame(rows, columns=["conv_id", "turn", "part", "layout", "formatted", "loss_start", "loss_end"])
             yield found.astype({"turn": "Int64", "loss_start": "Int64", "loss_end": "Int64"})
 
-    return records.select("conv_id", "turn", "record").mapInPandas(
-        run, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, part int, layout string, formatted string, "
-             "loss_start long, loss_end long")
+    # Ids pass as text, since pandas would round whole numbers beside a null.
+    return records.select(F.col("conv_id").cast("string"), "turn", "record").mapInPandas(
+        run, f"conv_id string, turn {kinds['turn']}, part int, layout string, formatted string, "
+             "loss_start long, loss_end long").withColumn("conv_id", F.col("conv_id").cast(kinds["conv_id"]))
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -142,32 +143,38 @@ def read_back(segments: DataFrame) -> DataFrame:
 
     Segments pass in order through running digests, so a long conversation is
     never held as a whole.  Equal turn numbers are put in the order of their text.
-    Columns: conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars.
+    Turns without a conv_id make up one conversation.  Records of unknown layout
+    have no text to read back and are counted in n_unformatted.
+    Columns: conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars, n_unformatted.
     """
     id_type = segments.schema["conv_id"].dataType.simpleString()
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_unformatted"]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv = turns = loss = None
-        counts = [0, 0, 0]
-        done = lambda: (conv, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2])
+        counts = [0, 0, 0, 0]
+        done = lambda: (conv, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2], counts[3])
         for frame in frames:
             rows = []
             for of, text, start, end in zip(frame.conv_id, frame.formatted, frame.loss_start, frame.loss_end):
                 if turns is None or of != conv:
                     rows += [done()] if turns is not None else []
-                    conv, turns, loss, counts = of, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+                    conv, turns, loss, counts = of, hashlib.sha256(), hashlib.sha256(), [0, 0, 0, 0]
+                if text is None:
+                    counts[3] += 1
+                    continue
                 role, said = text[len(TURN):-len(END)].split(TEXT, 1)
                 turns.update(f"{unescape(role)}\n{unescape(said)}\n".encode())
                 under = unescape(text[int(start):int(end)])
                 loss.update(under.encode())
-                counts = [counts[0] + 1, counts[1] + len(under), counts[2] + len(text)]
+                counts = [counts[0] + 1, counts[1] + len(under), counts[2] + len(text), counts[3]]
             yield pd.DataFrame(rows, columns=names)
         if turns is not None:
             yield pd.DataFrame([done()], columns=names)
 
-    return (segments.where("formatted IS NOT NULL AND conv_id IS NOT NULL").repartition("conv_id")
+    return (segments.repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "part", "formatted")
-            .select("conv_id", "formatted", "loss_start", "loss_end")
-            .mapInPandas(run, f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, "
-                              "loss_sha256 string, formatted_chars long"))
+            .select(F.col("conv_id").cast("string"), "formatted", "loss_start", "loss_end")
+            .mapInPandas(run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, "
+                              "loss_sha256 string, formatted_chars long, n_unformatted long")
+            .withColumn("conv_id", F.col("conv_id").cast(id_type)))

@@ -230,6 +230,16 @@ def test_chat_layouts(spark):
     assert all([f.formatted for f in found if f.conv_id == i] == [None] for i in (4, 5, 6))
 
 
+def test_chat_without_id_or_layout(spark):
+    # Turns made up for the test.
+    large, turn = 2**60 + 1, '{"role":"assistant","text":"hello"}'
+    df = spark.createDataFrame([(None, 0, turn), (None, 1, turn), (large, 0, turn), (large, 1, "broken"), (3, 0, None)],
+                               "conv_id long, turn int, record string")
+    found = chat_format.read_back(chat_format.format_records(df)).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars, r.n_unformatted) for r in found} == {
+        (None, 2, 10, 0), (large, 1, 5, 1), (3, 0, 0, 1)} and len(found) == 3
+
+
 def test_page_text():
     page = ("<title>no</title><p>One <b>two</b>\n three<p>four<br>five<ul><li>a<li>b<ol><li>x</ol></ul>"
             "<table><tr><th>Name<th>N<tr><td>Long name<td>1</table><div style='display: none'>no</div><script>no</script>"
