@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.llm import (chat_format, decontamination, html_text, license_scan, near_duplicates, packing,
-                            quality_rules, repeated_text, secret_scan, toxicity)
+from engagelens.llm import (chat_format, decontamination, exact_duplicates, html_text, license_scan, near_duplicates,
+                            packing, phrases, quality_rules, repeated_text, secret_scan, token_alignment, toxicity)
 from engagelens.llm.texts import read_table
 from engagelens.workspace import Workspace
 
@@ -91,3 +91,19 @@ def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
     found = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"), Workspace(spark, name="repeated-text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.mine(read_table(spark, data_dir, "documents"), Workspace(spark, name="phrases"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in each document."""
+    return token_alignment.align(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                                 tokenizer_file("piece_bpe_32k.model"), Workspace(spark, name="token-alignment"))
+
+
+def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the documents with the same text stays."""
+    return exact_duplicates.find(read_table(spark, data_dir, "documents"), Workspace(spark, name="exact-duplicates"))
