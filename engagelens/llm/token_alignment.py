@@ -97,7 +97,8 @@ def piece_tokens(path: str) -> Tokens:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
               for i, p in ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))]
-    return Tokens(lambda units: model.encode([u[1:] for u in units], num_threads=1), pieces)
+    space = [model.piece_to_id("▁")]  # an empty text would get no token for the space put before it
+    return Tokens(lambda units: [ids or space for ids in model.encode([u[1:] for u in units], num_threads=1)], pieces)
 
 
 class Alignment:
