@@ -50,8 +50,8 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
             .select(*keys, "_row.*"))
 
 
-def flatten_video(df: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Lift owner and stat fields into the 18 clean video columns."""
+def flatten_video(df: DataFrame, zone: str = DEFAULT_ZONE, *keep: str) -> DataFrame:
+    """Lift owner and stat fields into the 18 clean video columns; ``keep`` names others to keep."""
     return df.select(
         "bvid", "aid", "category", "title", "desc", "tname", "tid", "duration",
         epoch_to_local("pubdate", zone).alias("pubdate"),
@@ -64,16 +64,22 @@ def flatten_video(df: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.col("stat.share").alias("share_count"),
         F.col("stat.reply").alias("reply_count"),
         F.col("stat.danmaku").alias("danmaku_count"),
+        *keep,
     )
 
 
-def clean_videos(video_raw: DataFrame, zone: str = DEFAULT_ZONE,
-                 order_col: str = "crawled_at") -> DataFrame:
-    """Valid records, one per (case-sensitive) bvid: the latest crawl wins."""
+def latest_videos(video_raw: DataFrame, zone: str = DEFAULT_ZONE, order_col: str = "crawled_at") -> DataFrame:
+    """Clean videos together with the time of the crawl they come from."""
     cols = ["bvid", "aid", "category", "title", "desc", "pubdate", "duration", "owner",
             "stat", "tname", "tid", order_col]
     latest = latest_per_key(valid_videos(video_raw).select(*cols), "bvid", order_col)
-    return flatten_video(latest, zone).select(*CLEAN_VIDEO_COLUMNS)
+    return flatten_video(latest, zone, order_col)
+
+
+def clean_videos(video_raw: DataFrame, zone: str = DEFAULT_ZONE,
+                 order_col: str = "crawled_at") -> DataFrame:
+    """Valid records, one per (case-sensitive) bvid: the latest crawl wins."""
+    return latest_videos(video_raw, zone, order_col).select(*CLEAN_VIDEO_COLUMNS)
 
 
 # -------------------------------------------------------------- comments
@@ -182,15 +188,17 @@ def cleaning_funnel(video_raw: DataFrame, comment_raw: DataFrame) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("read"),
               F.count_if("valid").alias("valid"),
               F.count_distinct(F.when(F.col("valid"), F.col("bvid"))).alias("deduplicated")))
-    prepared = prepared_comments(comment_raw)
-    c = (prepared.agg(F.count(F.lit(1)).alias("exploded"),
-                      F.count_if("valid").alias("valid"),
-                      F.count_distinct(F.when(F.col("valid"), F.col("rpid"))).alias("distinct_rpid")))
-    d = repeat_groups(latest_per_rpid(prepared)).agg(F.count(F.lit(1)).alias("deduplicated"))
+    exploded = comment_raw.agg(F.coalesce(F.sum(F.coalesce(F.size("comments"), F.lit(0))), F.lit(0)).alias("exploded"))
+    # One row per rpid and then per repeated text, each with what it stands for, so every comment is cleaned once.
+    latest = (prepared_comments(comment_raw).filter("valid").groupBy("rpid")
+              .agg(F.max_by(F.struct("bvid", "uid", "message"), F.struct("crawled_at")).alias("text"), F.count("*").alias("copies")))
+    texts = latest.groupBy("text").agg(F.sum("copies").alias("copies"), F.count("*").alias("ids"))
+    c = texts.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("valid"), F.coalesce(F.sum("ids"), F.lit(0)).alias("distinct_rpid"),
+                  F.count("*").alias("deduplicated"))
     videos = v.select(F.expr(
         "stack(3, 'read', 1, `read`, 'valid', 2, valid, 'deduplicated', 3, deduplicated)"
         " as (stage, stage_order, row_count)")).withColumn("dataset", F.lit("video"))
-    comments = c.crossJoin(d).select(F.expr(
+    comments = exploded.crossJoin(c).select(F.expr(
         "stack(4, 'exploded', 1, exploded, 'valid', 2, valid, 'distinct_rpid', 3, distinct_rpid,"
         " 'deduplicated', 4, deduplicated) as (stage, stage_order, row_count)")
     ).withColumn("dataset", F.lit("comment"))

@@ -123,8 +123,11 @@ def analyze(requests: DataFrame, raw_videos: DataFrame, replies: DataFrame,
 
     ``as_of`` is a one-row frame whose ``as_of`` column stamps the new scores.
     ``stage`` may materialise the intermediate tables (it receives each with
-    a name and returns the frame to continue from).
+    a name and returns the frame to continue from).  New videos are scored
+    against the stored ones, so without any stored video there is no score.
     """
+    if videos.isEmpty():
+        raise ValueError("no videos are stored yet, so there is nothing to score new videos against")
     wanted = parse_request_ids(requests).select("bvid").where(F.col("bvid").isNotNull()).distinct()
     known = stage(videos.select("bvid").join(wanted, "bvid", "left_semi").distinct(), "known")
     candidates = wanted.join(known, "bvid", "left_anti")
@@ -134,8 +137,9 @@ def analyze(requests: DataFrame, raw_videos: DataFrame, replies: DataFrame,
     scored = stage(frozen_corpus_score(landed, comments, videos), "scored")  # ranks join on exact values
     ranked = stage(rank_estimate(scored, scores), "ranked")
     status = (F.when(F.col("_known").isNotNull(), "cached")
-              .when(F.col("score_static").isNull(), "failed").otherwise("analyzed"))
+              .when(F.col("_landed").isNull(), "failed").otherwise("analyzed"))
     results = (wanted.join(known.withColumn("_known", F.lit(1)), "bvid", "left")
+               .join(landed.select("bvid", F.lit(1).alias("_landed")), "bvid", "left")
                .join(ranked, "bvid", "left").withColumn("status", status)
                .select(*RESULT_COLUMNS))
     new_videos = serving.publish_videos(landed).join(ranked.select("bvid"), "bvid", "left_semi")

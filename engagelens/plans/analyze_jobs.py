@@ -47,12 +47,27 @@ class ServingStore:
             raise RuntimeError(f"serving table {name} has not been published yet")
         return df
 
+    @property
+    def videos(self) -> DataFrame:
+        return self.read("videos")
+
+    @property
+    def video_scores(self) -> DataFrame:
+        return self.read("video_scores")
+
+    @property
+    def comments(self) -> DataFrame:
+        return self.read("comments")
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table by a new snapshot of it."""
+        table = self.table(name)
+        return table.write(rows, table.next_version())
+
     def refresh(self, corpus: Corpus) -> None:
-        """Full refresh from a batch corpus as a new snapshot of every table."""
-        for name, df in (("videos", corpus.videos), ("video_scores", corpus.video_scores),
-                         ("comments", corpus.comments)):
-            table = self.table(name)
-            table.write(df, table.next_version())
+        """Full refresh of every table from a batch corpus."""
+        for name in self.TABLES:
+            self.publish(name, getattr(corpus, name))
 
     def append_absent(self, name: str, rows: DataFrame) -> int:
         """Append rows whose key is not stored yet; returns the number written."""

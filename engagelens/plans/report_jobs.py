@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.operators import reports, sentiment
+from engagelens.operators import learned_sentiment, reports, sentiment
 from engagelens.plans.corpus import Corpus
 from engagelens.workspace import Workspace
 
@@ -148,3 +148,25 @@ def swap_model_rescore_job(spark: SparkSession, data_dir: str, model_id: str = "
         "*", *[(F.col(s) - F.col(f"_b_{s}")).alias(f"{s}_change")
                for s in ("negative_share", "positive_share", "neutral_share")]).drop(
         *[f"_b_{s}" for s in ("negative_share", "positive_share", "neutral_share")])
+
+
+def train_domain_sentiment_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn sentiment from the comments that model v2 labels, and score every clean comment.
+
+    The model is stored in ``model_dir`` (the run folder by default).  A later run
+    that names the same folder uses the stored model instead of training again.
+    Agreement on held-out comments is written as the table ``agreement``.
+    """
+    c = Corpus(spark, data_dir, Workspace(spark, name="domain-sentiment"))
+    comments = c.ws.write(learned_sentiment.split_of(c.clean_comments.select("rpid", "message"), c.analyzed), "split_comments")
+    folder = model_dir or c.ws.path("model")
+    model = learned_sentiment.load(spark, folder)
+    if model is None:
+        known = comments.where("split = 'train'")
+        learned_sentiment.train(known.select("message", (F.col("sentiment_label") == "positive").alias("positive"))) \
+            .save(spark, folder)
+        model = learned_sentiment.load(spark, folder)
+    scored = c.ws.write(model.score(comments), "scored_comments")
+    c.ws.write(learned_sentiment.agreement(scored), "agreement")
+    labelled = sentiment.with_sentiment(scored.select("rpid", "split", "p_positive"), "p_positive")
+    return labelled.select("rpid", "split", "p_positive", "sentiment_label")

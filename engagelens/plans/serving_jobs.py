@@ -2,7 +2,8 @@
 
 Jobs that need a single video or a set of videos derive it from the data
 (the video with the most published comments, the ids users asked for), so
-every query runs over the whole tables.
+every query runs over the whole tables.  Read jobs that take a ``store``
+read its published tables and write nothing.
 """
 
 from __future__ import annotations
@@ -14,27 +15,35 @@ from pyspark.sql import functions as F
 
 from engagelens.functions.ids import parse_bvid
 from engagelens.operators import serving
+from engagelens.plans.analyze_jobs import ServingStore
 from engagelens.plans.corpus import Corpus
 from engagelens.workspace import Workspace
 
 
-def publish_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the serving videos table (a new snapshot folder)."""
-    return Corpus(spark, data_dir, Workspace(spark, name="publish"), publish=True).videos
+def published(spark: SparkSession, data_dir: str, store: str | None) -> Corpus | ServingStore:
+    """Where a read job finds the serving tables: those stored in ``store``, or else built from the data folder."""
+    return ServingStore(spark, store) if store else Corpus(spark, data_dir)
 
 
-def publish_video_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the serving scores table; videos are published first."""
-    c = Corpus(spark, data_dir, Workspace(spark, name="publish"), publish=True)
-    _ = c.videos
-    return c.video_scores
+def publish(spark: SparkSession, data_dir: str, store: str | None, name: str) -> DataFrame:
+    """Full refresh of one serving table in ``store``, by default in a new store of the run folder."""
+    c = Corpus(spark, data_dir, Workspace(spark, name="publish"))
+    return ServingStore(spark, store or c.ws.path("serving")).publish(name, getattr(c, name))
 
 
-def publish_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the serving comments table; videos are published first."""
-    c = Corpus(spark, data_dir, Workspace(spark, name="publish"), publish=True)
-    _ = c.videos
-    return c.comments
+def publish_videos_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Full refresh of the serving videos table."""
+    return publish(spark, data_dir, store, "videos")
+
+
+def publish_video_scores_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Full refresh of the serving scores table, which holds published videos only."""
+    return publish(spark, data_dir, store, "video_scores")
+
+
+def publish_comments_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Full refresh of the serving comments table, which holds comments of published videos only."""
+    return publish(spark, data_dir, store, "comments")
 
 
 LEADERBOARD_COLUMNS = ["bvid", "title", "category", "owner_name", "view_count", "like_count", "coin_count",
@@ -42,9 +51,9 @@ LEADERBOARD_COLUMNS = ["bvid", "title", "category", "owner_name", "view_count",
                        "rank_dynamic", "rank_change", "current_rank", "list_position", "total"]
 
 
-def leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """First page (20 rows) of the dynamic-score leaderboard over all categories."""
-    c = Corpus(spark, data_dir)
+    c = published(spark, data_dir, store)
     return serving.leaderboard(c.videos, c.video_scores).select(*LEADERBOARD_COLUMNS)
 
 
@@ -71,13 +80,13 @@ def busiest_video(comments: DataFrame) -> DataFrame:
             .orderBy(F.desc("_n"), F.asc("bvid")).limit(1).select("bvid"))
 
 
-def comment_browser_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_browser_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """First page of the most discussed video's comments, hottest first."""
-    rows = busiest_comments(Corpus(spark, data_dir))
+    rows = busiest_comments(published(spark, data_dir, store))
     return serving.comment_browser(rows, F.col("bvid")).drop("position")
 
 
-def busiest_comments(c: Corpus) -> DataFrame:
+def busiest_comments(c: Corpus | ServingStore) -> DataFrame:
     """The published comments of the video that has most of them."""
     return c.comments.join(F.broadcast(busiest_video(c.comments)), "bvid", "left_semi")
 
@@ -92,9 +101,9 @@ def comment_browser_params_job(spark: SparkSession, data_dir: str, bvid: str | N
                      page("newest", "Positive", 5000, 3)])
 
 
-def rank_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_movers_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The 20 videos that rise most once comment quality counts."""
-    c = Corpus(spark, data_dir)
+    c = published(spark, data_dir, store)
     return serving.rank_movers(c.videos, c.video_scores)
 
 
@@ -105,23 +114,23 @@ def video_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.video_detail(c.videos, c.video_scores, requested)
 
 
-def category_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Corpus(spark, data_dir)
+def category_summary_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    c = published(spark, data_dir, store)
     return serving.category_summary(c.videos, c.video_scores)
 
 
-def video_label_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.video_label_breakdown(Corpus(spark, data_dir).comments)
+def video_label_breakdown_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return serving.video_label_breakdown(published(spark, data_dir, store).comments)
 
 
-def video_score_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.video_score_histogram(Corpus(spark, data_dir).comments)
+def video_score_histogram_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return serving.video_score_histogram(published(spark, data_dir, store).comments)
 
 
-def stats_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Corpus(spark, data_dir)
+def stats_overview_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    c = published(spark, data_dir, store)
     return serving.stats_overview(c.videos, c.comments, c.video_scores)
 
 
-def stats_label_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.stats_label_counts(Corpus(spark, data_dir).comments)
+def stats_label_counts_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return serving.stats_label_counts(published(spark, data_dir, store).comments)

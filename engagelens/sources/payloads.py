@@ -25,18 +25,22 @@ def parse_envelopes(payload: DataFrame) -> DataFrame:
     is_int = code_text.rlike(r"^-?[0-9]+$")
     code = F.when(is_int, code_text.try_cast("int"))
     # Inside brackets, text after the object makes the JSON invalid or a second item.
-    record = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    kind = lambda path: F.schema_of_variant(F.try_variant_get(record, path, "variant"))
-    strict = (kind("$[0].code") == "BIGINT") & F.try_variant_get(record, "$[1]", "variant").isNull()
+    # A repeated field name is valid JSON; the last one counts.
+    listed = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    whole_code = F.from_json(listed, "array<struct<code: bigint>>",
+                             {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    strict = (F.json_array_length(listed) == 1) & F.try_element_at(whole_code, F.lit(1))["code"].isNotNull()
     corrupt = (~F.coalesce(strict, F.lit(False)) | F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull() | code.isNull())
     status = F.lit("error")
     for k, s in STATUS_BY_CODE.items():
         status = F.when(code == k, F.lit(s)).otherwise(status)
     data = F.col("_env.data")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(listed), "$[0].data", "variant"))
+    is_object = F.coalesce(kind.startswith("OBJECT"), F.json_object_keys(data).isNotNull())  # no variant holds repeated names
     return (rows.withColumn("code", F.when(~corrupt, code))
             .withColumn("status", F.when(corrupt, F.lit("corrupt")).otherwise(status))
             .withColumn("data", F.when(~corrupt, data))
-            .withColumn("has_data", F.coalesce(~corrupt & kind("$[0].data").startswith("OBJECT"), F.lit(False)))
+            .withColumn("has_data", F.coalesce(~corrupt & is_object, F.lit(False)))
             .drop("_env"))
 
 

@@ -14,11 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagelens.operators import cleaning, incremental, landing, listings, sentiment
+from engagelens.operators import incremental, landing, listings, sentiment
 from engagelens.plans.analyze_jobs import ServingStore
+from engagelens.plans.crawl_jobs import CrawledCorpus
 from engagelens.sources import payloads, schemas
 from engagelens.sources.snapshots import SnapshotTable
-from engagelens.workspace import path_exists
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -40,32 +40,15 @@ def stream_clean_comments(spark: SparkSession, source: str, target: str, checkpo
                           files_per_batch: int = 1) -> DataFrame:
     """Clean arriving comment documents into an upserted clean comment table.
 
-    State is the one-row-per-rpid table (latest crawl of each comment) kept
-    as snapshots under ``target/state``; the repeat rule is re-applied over
-    it after each batch, because a later crawl can change which copy of a
-    repeated text has the lowest rpid.  Returns the final clean table.
+    The latest crawl of each comment is kept, because a later crawl can change
+    which copy of a repeated text has the lowest rpid.  A batch rewrites only the
+    buckets that hold its videos, and a replayed one rewrites nothing.  Returns
+    the final clean table.
     """
-    state = SnapshotTable(spark, f"{target}/state")
-    clean = SnapshotTable(spark, f"{target}/clean")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if clean.has(batch_id):
-            return
-        if state.has(batch_id):
-            current = spark.read.parquet(state.path(batch_id))
-        else:
-            rows = cleaning.latest_per_rpid(cleaning.prepared_comments(batch))
-            prev = state.latest(before=batch_id)
-            merged = rows if prev is None else cleaning.latest_per_key(
-                prev.unionByName(rows), "rpid", "crawled_at")
-            current = state.write(merged, batch_id)
-        clean.write(cleaning.finish_comments(cleaning.repeat_groups(current)), batch_id)
-
-    _run(_source(spark, source, schemas.COMMENT_RAW, files_per_batch), handle, checkpoint)
-    final = clean.latest()
-    if final is None:
-        return cleaning.clean_comments(spark.createDataFrame([], schemas.COMMENT_RAW))
-    return final
+    corpus = CrawledCorpus(spark, target)
+    _run(_source(spark, source, schemas.COMMENT_RAW, files_per_batch),
+         lambda batch, _: corpus.add_comments(batch), checkpoint)
+    return corpus.comments.read()
 
 
 # ------------------------------------------------------ payload ingest
@@ -108,10 +91,12 @@ def stream_payload_ingest(spark: SparkSession, source: str, target: str, checkpo
 
 def stream_analyze_requests(spark: SparkSession, source: str, store: ServingStore,
                             raw_videos: DataFrame, replies: DataFrame, comment_probs: DataFrame,
-                            target: str, checkpoint: str, as_of: DataFrame,
+                            target: str, checkpoint: str, as_of: DataFrame, taxonomy: tuple[DataFrame, DataFrame],
                             files_per_batch: int = 1) -> DataFrame:
     """Analyse arriving requests batch by batch against the serving tables.
 
+    ``taxonomy`` holds the sub-categories and the ranges that name a stored video's category.
+
     Each batch is analysed against the tables as stored before it; its
     results are committed under the batch id before any append (a replay
     keeps the first committed result), then comments, scores and videos are
@@ -136,7 +121,7 @@ def stream_analyze_requests(spark: SparkSession, source: str, store: ServingStor
         results.write(result.results.withColumn("batch", F.lit(batch_id)), batch_id)
         store.append_absent("comments", stage(result.new_comments, "new_comments"))
         store.append_absent("video_scores", stage(result.new_scores, "new_scores"))
-        store.append_absent("videos", stage(result.new_videos, "new_videos"))
+        store.append_absent("videos", stage(incremental.stored_form(result.new_videos, *taxonomy), "new_videos"))
 
     _run(_source(spark, source, schemas.ANALYZE_REQUEST, files_per_batch), handle, checkpoint)
     rows = results.read_all()
@@ -156,25 +141,23 @@ def stream_sentiment_scoring(spark: SparkSession, source: str, scorer, model_id:
 
     ``scorer`` maps a message column to the positive-class probability.  A
     comment already scored by ``model_id`` (in any earlier batch) is
-    skipped, so replays and overlapping arrivals append nothing twice.
+    skipped, so replays and overlapping arrivals append nothing twice.  Each
+    batch is a committed table of its own; what a stopped write left is ignored.
     """
-    out = f"{target}/comment_probs"
+    log = SnapshotTable(spark, f"{target}/comment_probs")
     schema = "bvid string, aid bigint, rpid bigint, uid bigint, uname string, level int, " \
              "ctime timestamp_ntz, like_count bigint, reply_count bigint, message string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        todo = batch.dropDuplicates(["rpid"])
-        if path_exists(spark, out):
-            done = spark.read.parquet(out).filter(F.col("model_id") == model_id)
-            todo = incremental.without_stored(todo, done, "rpid")
-        rows = sentiment.score_comments(todo, scorer, model_id, batch_id)
-        staged = f"{target}/staging/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(staged)
-        spark.read.parquet(staged).write.mode("append").parquet(out)
+        if log.has(batch_id):
+            return
+        todo, stored = batch.dropDuplicates(["rpid"]), log.read_all()
+        if stored is not None:
+            todo = incremental.without_stored(todo, stored.where(F.col("model_id") == model_id), "rpid")
+        log.write(sentiment.score_comments(todo, scorer, model_id, batch_id), batch_id)
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(source)
     _run(stream, handle, checkpoint)
-    if not path_exists(spark, out):
-        return sentiment.score_comments(spark.createDataFrame([], schema), scorer, model_id, 0)
-    return spark.read.parquet(out)
+    stored = log.read_all()
+    return sentiment.score_comments(spark.createDataFrame([], schema), scorer, model_id, 0) if stored is None else stored

@@ -48,7 +48,9 @@ def test_only_strict_envelopes_are_accepted(spark):
               '{"code":0,"data":null}': ("ok", False), '{"code":-412}': ("throttled", False),
               '{"code":"0"}': ("corrupt", False), "{'code':0}": ("corrupt", False),
               '{"code":0} trailing': ("corrupt", False), '{"code":0},{"code":0}': ("corrupt", False),
-              '{"code":0': ("corrupt", False), "": ("corrupt", False), "[]": ("corrupt", False)}
+              '{"code":0': ("corrupt", False), "": ("corrupt", False), "[]": ("corrupt", False),
+              '{"code":0,"data":{"a":1,"a":2}}': ("ok", True), '{"code":0,"data":{"a":1,"a":2}} x': ("corrupt", False),
+              '{"code":5,"code":0}': ("ok", False)}
     rows = spark.createDataFrame([("detail", "k", 1, b) for b in bodies], "kind string, request_key string, page int, body string")
     got = {r.body: (r.status, r.has_data) for r in payloads.parse_envelopes(rows).collect()}
     assert got == bodies

@@ -6,9 +6,11 @@ import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from engagelens.operators import sentiment, serving
-from engagelens.plans import analyze_jobs, cleaning_jobs
+from engagelens.operators import cleaning, incremental, sentiment, serving
+from engagelens.plans import analyze_jobs, cleaning_jobs, crawl_jobs, serving_jobs
+from engagelens.sources.tables import Tables
 from engagelens.streaming import jobs
 from engagelens.workspace import Workspace
 
@@ -75,3 +77,66 @@ def test_pages_reject_unknown_modes_and_offsets(spark):
         serving.leaderboard(none, none, mode="newest")
     with pytest.raises(ValueError, match="offset"):
         serving.leaderboard(none, none, offset=-1)
+
+
+def test_comment_stream_leaves_other_videos_files(spark, odd, tmp_path):
+    source, args = tmp_path / "in", (str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    docs = Tables(spark, odd).comment_raw
+    one = docs.where("size(comments) > 3").select("bvid").first().bvid
+    docs.where(F.col("bvid") != one).coalesce(1).write.mode("append").parquet(str(source))
+    jobs.stream_clean_comments(spark, str(source), *args)
+    table = crawl_jobs.CrawledCorpus(spark, args[0]).comments
+    before = table.entries()
+    docs.where(F.col("bvid") == one).coalesce(1).write.mode("append").parquet(str(source))
+    got = jobs.stream_clean_comments(spark, str(source), *args)
+    assert sorted(map(str, got.collect())) == sorted(map(str, cleaning.clean_comments(docs).collect()))
+    assert sum(before.get(b) != entry for b, entry in table.entries().items()) == 1
+    docs.where(F.col("bvid") == one).coalesce(1).write.mode("append").parquet(str(source))  # delivered again
+    before = table.entries()
+    jobs.stream_clean_comments(spark, str(source), *args)
+    assert table.entries() == before
+
+
+def test_scoring_stream_restarts_after_a_stopped_first_write(spark, tmp_path):
+    source, out = tmp_path / "in", tmp_path / "out"
+    clean = "bvid string, aid bigint, rpid bigint, uid bigint, uname string, level int, ctime timestamp_ntz, " \
+            "like_count bigint, reply_count bigint, message string"
+    comment = lambda rpid: ("BV1", 1, rpid, 1, "u", 1, None, 0, 0, "great")  # made up for the test
+    (out / "comment_probs/v=000000000000-dead/_temporary").mkdir(parents=True)
+    for batch in ([1, 2], [2, 3]):
+        spark.createDataFrame([comment(i) for i in batch], clean).coalesce(1).write.mode("append").parquet(str(source))
+        got = jobs.stream_sentiment_scoring(spark, str(source), sentiment.lexicon_scorer(), "m", str(out), str(tmp_path / "c"))
+    assert sorted(r.rpid for r in got.collect()) == [1, 2, 3]
+
+
+def test_stream_stores_the_categories_of_the_batch(spark, sf001, tmp_path):
+    corpus, batch, ws = analyze_jobs._store(spark, sf001, "batch")
+    requests = corpus.tables.analyze_request
+    analyze_jobs.run_analysis(batch, corpus, requests, ws, "run")
+    streamed = analyze_jobs.ServingStore(spark, str(tmp_path / "store"))
+    streamed.refresh(corpus)
+    requests.coalesce(1).write.parquet(str(tmp_path / "in"))
+    _, raw_videos, replies = analyze_jobs.landed_inputs(corpus)
+    jobs.stream_analyze_requests(spark, str(tmp_path / "in"), streamed, raw_videos, replies, corpus.comment_probs,
+                                 str(tmp_path / "out"), str(tmp_path / "checkpoint"),
+                                 corpus.video_raw.agg(F.max("crawled_at").alias("as_of")),
+                                 (corpus.tables.tid_category, corpus.tables.tid_range))
+    stored = lambda store: sorted((r.bvid, r.category, r.owner_name or "") for r in store.read("videos").collect())
+    assert stored(streamed) == stored(batch)
+
+
+def test_analysis_needs_stored_videos(spark):
+    none = spark.createDataFrame([], "bvid string")
+    with pytest.raises(ValueError, match="no videos are stored"):
+        incremental.analyze(none, none, none, none, none, none, none)
+
+
+def test_read_jobs_use_one_published_store(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    for job in (serving_jobs.publish_videos_job, serving_jobs.publish_video_scores_job, serving_jobs.publish_comments_job):
+        job(spark, sf001, store)
+    reads = [serving_jobs.leaderboard_job, serving_jobs.category_summary_job, serving_jobs.stats_overview_job]
+    want = [sorted(map(str, job(spark, sf001).collect())) for job in reads]
+    before = sorted(tmp_path.rglob("*"))
+    got = [sorted(map(str, job(spark, "no data folder", store).collect())) for job in reads]
+    assert got == want and sorted(tmp_path.rglob("*")) == before
