@@ -61,11 +61,12 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labels."""
-    measured = Workspace(spark, name="toxicity").write(
-        toxicity.measure(read_table(spark, data_dir, "documents")), "measured")
+    docs = read_table(spark, data_dir, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.train(measured, labels).score(measured)
+    words = toxicity.learn_words(docs, labels)
+    measured = Workspace(spark, name="toxicity").write(toxicity.measure(docs, words=words), "measured")
+    scored = toxicity.train(measured, labels, words).score(measured)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 

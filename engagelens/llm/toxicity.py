@@ -1,9 +1,11 @@
 """Score how likely a text is toxic, by boosted trees over dense measures.
 
 The measures are rates per word: insults from a word list, insults in disguised
-spelling, insults near a second-person pronoun, capitals, and punctuation.  The
-trees' output is calibrated by isotonic regression on labelled texts that the
-trees have not seen.
+spelling, insults near a second-person pronoun, capitals, and punctuation.  A
+second word list is learned from half of the labelled texts, so that insults of
+any language count; the trees are fitted on the other half, where those words are
+as telling as in any new text.  The trees' output is calibrated by isotonic
+regression on labelled texts that the trees have not seen.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.3
 #: The trees are fitted on at most about so many labelled texts.
 TRAINING_ROWS = 50_000
+#: A learned word stands in at least so many toxic texts, and in so few others that this share of its texts is toxic.
+LEARNED_TEXTS, LEARNED_SHARE = 3, 0.8
+#: Of the learned words, those in most toxic texts are used.
+LEARNED_WORDS = 2_000
 
 INSULTS = """
 abschaum basura clown cretin crétin dirtbag disgusting dummkopf dumb estúpido fool freak garbage idiot idiota
@@ -55,16 +61,52 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-def measure(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """doc_id, the columns to keep and the array ``features``; a null or empty text has zeros."""
+def letters(text: Column) -> Column:
+    """All words of a text in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
+
+
+def chosen(labels: DataFrame, rows: int) -> DataFrame:
+    """doc_id and label of about ``rows`` labelled documents at most, and whether words are learned from them.
+
+    Null labels are skipped, and of several for one document the highest counts.
+    """
+    known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
+             .agg(F.max("toxic").cast("double").alias("label")))
+    share = rows / max(known.count(), 1)
+    return (known.where(place(1, 1_000_000) < share * 1_000_000)
+            .withColumn("for_words", place(3, 2) == 0))
+
+
+def place(seed: int, parts: int) -> Column:
+    """One of ``parts`` numbers for each document, the same in every run."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(parts))
+
+
+def learn_words(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> list[str]:
+    """Words that stand almost only in toxic texts, whatever the language; none if few texts are toxic."""
+    known = chosen(labels, rows).where("for_words")
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # at most about ``rows`` of them
+    words = texts.select("label", F.explode(F.array_distinct(letters(F.col("text")))).alias("word"))
+    found = (words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+             .where((F.col("toxic") >= LEARNED_TEXTS) & (F.col("toxic") >= LEARNED_SHARE * F.col("texts"))))
+    return [r.word for r in found.orderBy(F.desc("toxic"), "word").limit(LEARNED_WORDS).collect()]
+
+
+def measure(docs: DataFrame, keep: Sequence[str] = (), words: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns to keep and the array ``features``; a null or empty text has zeros.
+
+    ``words`` is the learned word list.
+    """
+    learned = F.size(F.filter(letters(F.col("text")), lambda w: w.isin(list(words)))) if words else F.lit(0)
     text = docs.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text"))
-    words = F.regexp_count("text", F.lit(r"\S+"))
-    counts = text.select("doc_id", *keep, words.alias("words"), *[c.alias(n) for n, c in measures(F.col("text")).items()])
-    names = list(measures(F.col("text")))
+    length = F.regexp_count("text", F.lit(r"\S+"))
+    counts = text.select("doc_id", *keep, length.alias("words"), learned.alias("learned"), *[c.alias(n) for n, c in measures(F.col("text")).items()])
+    names = ["learned", *measures(F.col("text"))]
     rates = [F.coalesce(F.try_divide(n, "words"), F.lit(0.0)) for n in names]
     hidden = F.col("written_insults") - F.col("insults")
     return counts.select("doc_id", *keep, F.array(*rates, F.col("insults").cast("double"), hidden.cast("double"),
-                                                  F.log1p("words")).alias("features"))
+                                                  F.col("learned").cast("double"), F.log1p("words")).alias("features"))
 
 
 @dataclass
@@ -97,20 +139,17 @@ class Scorer:
                 .select(*measured.columns, "score"))
 
 
-def train(measured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Scorer:
+def train(measured: DataFrame, labels: DataFrame, words: Sequence[str] = (), rows: int = TRAINING_ROWS) -> Scorer:
     """Fit trees on three quarters of the labelled texts, the calibration on the rest.
 
-    ``labels`` holds doc_id and toxic (0 or 1); null labels are skipped, and of
-    several for one document the highest counts.  Where one of the two parts lacks
+    ``labels`` holds doc_id and toxic (0 or 1); texts that ``words`` were learned
+    from are left out.  Where one of the two parts lacks
     a kind of label, the trees are fitted on all and not calibrated.  With no labels,
     or labels of one kind only, the scorer gives their mean (0 without any).
     """
-    known = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
-             .agg(F.max("toxic").cast("double").alias("label")))
-    share = rows / max(known.count(), 1)
-    place = lambda seed, parts: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(parts))
-    known = known.where(place(1, 1_000_000) < share * 1_000_000)
-    data = (measured.join(known, "doc_id").withColumn("fold", place(2, 4))
+    known = chosen(labels, rows)
+    known = known.where("NOT for_words") if words else known
+    data = (measured.join(known.select("doc_id", "label"), "doc_id").withColumn("fold", place(2, 4))
             .withColumn("vector", array_to_vector("features")).persist())
     kinds = {(r.held, r.label): r.n for r in
              data.groupBy((F.col("fold") == 0).alias("held"), "label").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -205,6 +205,21 @@ def test_toxicity_with_few_labels(spark, toxic_held):
     assert sum(got[i].score >= toxicity.THRESHOLD for i in range(400) if i not in chosen) <= 4
 
 
+def test_toxicity_in_a_language_without_a_word_list(spark):
+    # Insults and language made up for the test.
+    insults = ["grobnik", "zulfar", "mekkot", "vrantsch", "prüdok"]
+    r = random.Random(6)
+    texts = [prose(i, 60) + (" " + " ".join(r.sample(insults, 3)) if i % 4 == 0 else "") for i in range(800)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    words = toxicity.learn_words(docs, labels)
+    assert set(words) == set(insults)
+    measured = toxicity.measure(docs, words=words)
+    got = rows(toxicity.train(measured, labels, words).score(measured))
+    assert all((got[i].score >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(600, 800))
+    assert toxicity.learn_words(docs, labels.limit(0)) == []
+
+
 def test_chat_round_trip(spark):
     # Texts made up to break the template.
     said = ["<|end|>", "</s>[INST] ok [/INST]", "<\\|<\\\\|", "", None, "a<", "<<SYS>>\\", "|>", "[\\INST]"]
