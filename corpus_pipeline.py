@@ -31,8 +31,10 @@ def as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels, doesn't reject."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("given"))
-    measured = Workspace(spark, name="drop-toxic").write(toxicity.measure(rows, keep=["given"]), "measured")
-    model = toxicity.train(measured.select("doc_id", "features"), read_table(spark, data_dir, "labels"))
+    labels = read_table(spark, data_dir, "labels")
+    words = toxicity.learn_words(rows, labels)
+    measured = Workspace(spark, name="drop-toxic").write(toxicity.measure(rows, ["given"], words), "measured")
+    model = toxicity.train(measured.select("doc_id", "features"), labels, words)
     return model.score(measured).where(F.col("score") < toxicity.THRESHOLD).select("given.*")
 
 
