@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from engagelens.config import ON_DEMAND_QUALITY
-from engagelens.operators import quality, ranking, reports, scoring, sensitivity
+from engagelens.config import BATCH_QUALITY, DEFAULT_SCORING, ON_DEMAND_QUALITY
+from engagelens.functions.numeric import sigmoid
+from engagelens.operators import flooding, quality, ranking, reports, scoring, sensitivity, serving, timeline
+from engagelens.operators.entropy_weights import entropy_weights
 from engagelens.plans.corpus import Corpus
 from engagelens.workspace import Workspace
 
@@ -68,3 +73,39 @@ def quality_weight_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFr
     c = Corpus(spark, data_dir)
     scores = c.ws.write(sensitivity.scores_by_weights(c.clean_videos, quality.video_quality(c.analyzed)), "by_weights")
     return sensitivity.compare_ranks(c.ws.write(sensitivity.rank_by_weights(scores), "ranks_by_weights"))
+
+
+def flooding_impact_job(spark: SparkSession, data_dir: str, min_videos: int = flooding.MIN_VIDEOS) -> DataFrame:
+    """How quality and ranks change without texts that one user posted under many videos.
+
+    Writes those texts as the table ``flooding_texts``.
+    """
+    c = Corpus(spark, data_dir, Workspace(spark, name="flooding"))
+    texts = c.ws.write(flooding.flooding_texts(c.clean_comments, min_videos), "flooding_texts")
+    kept = c.analyzed.join(texts, ["uid", "message"], "left_anti")
+    after = c.ws.write(serving.unranked_scores(c.clean_videos, kept), "unranked_without")
+    return flooding.flooding_impact(c.scored, serving.rank_videos(after), c.analyzed.join(texts, ["uid", "message"], "left_semi"))
+
+
+def quality_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each video by day, over that day's comments and over all up to then."""
+    c = Corpus(spark, data_dir)
+    return timeline.quality_timeline(c.clean_comments, c.analyzed)
+
+
+def objective_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all videos with weights derived from the data; writes them beside the usual ones as ``weights``."""
+    c = Corpus(spark, data_dir, Workspace(spark, name="objective-weights"))
+    parts = {"sentiment_weight": sigmoid(2 * F.col("s_score")), "consistency_weight": F.col("c_score"), "depth_weight": F.col("d_score")}
+    usual = {name: getattr(BATCH_QUALITY, name) for name in parts}
+    of_quality = entropy_weights(c.unranked.where("s_score IS NOT NULL"), parts, usual)
+    of_metrics = entropy_weights(scoring.log_minmax_norms(c.clean_videos), {m: F.col(f"n_{m}") for m in scoring.METRICS},
+                                 DEFAULT_SCORING.base_weights)
+    both = usual | DEFAULT_SCORING.base_weights
+    c.ws.write(spark.createDataFrame([(name, float(w), float(both[name])) for name, w in (of_quality | of_metrics).items()],
+                                     "name string, derived double, usual double"), "weights")
+    scores = c.ws.write(scoring.static_dynamic_scores(
+        c.clean_videos, quality.video_quality(c.analyzed, replace(BATCH_QUALITY, **of_quality)),
+        replace(DEFAULT_SCORING, base_weights=of_metrics)), "derived_scores")
+    return (serving.rank_videos(scores).join(c.scored.select("bvid", F.col("rank_dynamic").alias("rank_dynamic_default")), "bvid")
+            .select("bvid", "quality_q", "score_static", "score_dynamic", "rank_static", "rank_dynamic", "rank_dynamic_default"))
