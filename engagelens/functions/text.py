@@ -87,8 +87,3 @@ def trim_unicode(c: Column | str) -> Column:
     """Strip surrounding Unicode whitespace."""
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
-
-
-def truncate_code_points(c: Column | str, n: int) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.substring(col, 1, n)

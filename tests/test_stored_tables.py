@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from engagelens.operators import cleaning, incremental, sentiment, serving
-from engagelens.plans import analyze_jobs, cleaning_jobs, crawl_jobs, serving_jobs
+from engagelens.functions import display
+from engagelens.operators import cleaning, incremental, reports, sentiment, serving
+from engagelens.plans import analyze_jobs, cleaning_jobs, crawl_jobs, report_jobs, serving_jobs
 from engagelens.sources.tables import Tables
 from engagelens.streaming import jobs
 from engagelens.workspace import Workspace
@@ -140,3 +141,34 @@ def test_read_jobs_use_one_published_store(spark, sf001, tmp_path):
     before = sorted(tmp_path.rglob("*"))
     got = [sorted(map(str, job(spark, "no data folder", store).collect())) for job in reads]
     assert got == want and sorted(tmp_path.rglob("*")) == before
+
+
+def test_append_counts_match_the_stored_tables(spark, sf001):
+    added = [r.bvid for r in analyze_jobs.analyze_requests_job(spark, sf001).collect() if r.status == "analyzed"]
+    got = {r.table_name: r for r in analyze_jobs.three_table_append_job(spark, sf001).collect()}
+    assert set(got) == {"videos", "video_scores", "comments"}
+    assert all(r.rows_after == r.rows_before + r.rows_appended for r in got.values())
+    assert got["videos"].rows_appended == got["video_scores"].rows_appended == len(added) > 0
+
+
+def test_a_new_model_is_compared_with_the_stored_one(spark, sf001):
+    always = lambda message: F.when(message.isNotNull(), F.lit(0.9))
+    got = {r.model_id: r for r in report_jobs.swap_model_rescore_job(spark, sf001, "bright", always).collect()}
+    new, old = got["bright"], got["v2"]
+    assert (new.positive_share, new.negative_share, new.score_stddev) == (1, 0, 0) and new.mean_score == pytest.approx(0.8)
+    assert new.positive_share_change == pytest.approx(1 - old.positive_share) and old.positive_share_change == 0
+    assert new.n == report_jobs.Corpus(spark, sf001).clean_comments.count()
+
+
+def test_category_reports_are_ordered(spark):
+    videos = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "y"), ("d", "w"), ("e", "v")], "bvid string, category string")
+    scores = spark.createDataFrame([("a", 0.9, 0.1), ("b", 0.2, 0.1), ("c", 0.4, 0.1), ("d", 0.9, 0.1), ("e", None, 0.1)],
+                                   "bvid string, quality_q double, score_dynamic double")
+    assert [r.category for r in serving.category_summary(videos, scores).collect()] == ["y", "v", "w", "x"]
+    assert [r.category for r in reports.category_quality_ranking(scores, videos).collect()] == ["w", "x", "y", "v"]
+
+
+def test_label_names(spark):
+    rows = spark.createDataFrame([(x,) for x in ("positive", "negative", "neutral", "other", None)], "label string")
+    got = [r[0] for r in rows.select(display.sentiment_label_display("label")).collect()]
+    assert got == ["正向", "负向", "中性", "other", None]
