@@ -107,6 +107,10 @@ def report(docs: DataFrame, benchmark: DataFrame, workspace: Workspace, length:
 
 
 def clean(docs: DataFrame, benchmark: DataFrame, workspace: Workspace, length: int = WINDOW) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
+    """The documents that hold no benchmark window, with all their columns.
+
+    The ids of the others are stored first.  Spark then knows their size, and
+    doesn't move the texts where the ids are few.
+    """
     _, hits = find(docs, benchmark, workspace, length)
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(workspace.write(hits.select("doc_id").distinct(), "hit_documents"), "doc_id", "left_anti")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,8 +49,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*split).difference(self.known))
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        ids = {w: np.asarray(x.ids, dtype="<u4").tobytes() for w, x in zip(new, found)}
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)  # without character offsets
+        ids = {w: array("I", x.ids).tobytes() for w, x in zip(new, found)}
         if len(self.known) + len(ids) <= self.remembered:
             self.known |= ids
             return [b"".join(map(self.known.__getitem__, words)) for words in split]
