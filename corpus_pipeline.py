@@ -51,9 +51,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    workspace = Workspace(spark, name="drop-benchmarks")
-    rows = with_row_keys(docs, workspace)
-    return as_given(decontamination.clean(rows, read_table(spark, data_dir, "benchmark"), workspace), docs)
+    # Equal texts are judged alike, so a digest of the text serves as the id of a row.
+    rows = docs.select(F.unhex(F.md5("text")).alias("doc_id"), "text", F.struct("*").alias("given"))
+    return decontamination.clean(rows, read_table(spark, data_dir, "benchmark"),
+                                 Workspace(spark, name="drop-benchmarks")).select("given.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
