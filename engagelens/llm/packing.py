@@ -26,7 +26,7 @@ from engagelens.workspace import Workspace
 SEQUENCE = 2048
 END_ID = 1
 #: Words whose ids a worker remembers, some 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Documents that are encoded and passed on together.
 CHUNK = 256
 
@@ -62,6 +62,7 @@ class WordEncoder:
 def shared_encoder(tokenizer_path: str) -> WordEncoder:
     """One encoder per Python worker, whose tasks then share its words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
     return WordEncoder(tokenizer_path)
 
 
