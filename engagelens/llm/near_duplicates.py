@@ -8,8 +8,11 @@ and agree in at least ``AGREEING`` coordinates are compared on their full sets.
 
 Within a posting, documents are first compared with the smallest one, which
 joins large groups of copies at a cost in proportion to their size.  Only
-members of different groups are then paired with each other: pairs inside a
-group are skipped, and no link between groups is lost.
+members of different groups are then compared with each other: pairs inside a
+group are skipped, and no link between groups is lost.  Postings of up to
+``FEW`` documents are paired.  Documents of larger postings are dealt into
+blocks, and each task counts what all documents of two blocks share, so no pair
+of theirs is ever a row.
 
 At a similarity of 0.8 a pair misses all ``KEYS`` postings, or the threshold of
 agreements, less than once in 10,000 times; more similar pairs far more rarely.
@@ -20,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -42,6 +46,9 @@ BYTE_CODES = RANDOM.integers(1, 2**63, size=256, dtype=np.uint64)
 BYTE_CODES[[0x20, *range(0x09, 0x0E)]] = 0
 #: Bytes kept of each shingle hash for comparing sets; two sets of n agree by chance in n * n / 2**40 shingles.
 HASH_BYTES = 5
+#: Postings with more documents are compared in blocks of about so many documents and shingles.
+FEW = 32
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2048, 1_000_000
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -123,22 +130,32 @@ def sign(docs: DataFrame, words: int = WORDS) -> DataFrame:
         run, f"doc_id {id_type}, n_shingles long, set_hash binary, signature binary, keys array<long>")
 
 
-def compare(pairs: DataFrame, docs: DataFrame, workspace: Workspace, name: str, words: int,
-            similarity: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def numbers(packed: bytes) -> np.ndarray:
+    """The shingle hashes that ``shingle_sets`` packed."""
+    wide = np.zeros((len(packed) // HASH_BYTES, 8), dtype=np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view(np.uint64).ravel()
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """doc_id and packed shingle hashes of the documents in ``ids``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), words).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
                     for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    def numbers(packed: bytes) -> np.ndarray:
-        wide = np.zeros((len(packed) // HASH_BYTES, 8), dtype=np.uint8)
-        wide[:, :HASH_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, HASH_BYTES)
-        return wide.view(np.uint64).ravel()
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
+        run, f"doc_id {id_type}, shingles binary")
+
+
+def compare(pairs: DataFrame, docs: DataFrame, workspace: Workspace, name: str, words: int,
+            similarity: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,14 +166,67 @@ def compare(pairs: DataFrame, docs: DataFrame, workspace: Workspace, name: str,
                 keep.append(100 * shared >= similarity * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    sets = workspace.write(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        shingled, f"doc_id {id_type}, shingles binary"), f"{name}_sets")
+    sets = workspace.write(shingle_sets(docs, ids, words), f"{name}_sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}"))
     found = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
     return workspace.write(found.select("a", "b", "set_a", "set_b").mapInArrow(
         similar, f"a {id_type}, b {id_type}"), f"{name}_links")
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set on the left has in common with each on the right."""
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    sides = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.concatenate(x)) for x in (left, right)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    columns = []
+    for row, values in sides:
+        at = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
+        held = common[at] == values if len(common) else np.zeros(len(values), dtype=bool)
+        order = np.argsort(at[held], kind="stable")
+        columns.append((row[held][order], at[held][order]))
+    for start in range(0, len(common), 1024):
+        tables = []
+        for (row, at), side in zip(columns, (left, right)):
+            low, high = np.searchsorted(at, [start, start + 1024])
+            table = np.zeros((len(side), min(1024, len(common) - start)), dtype=np.float32)
+            table[row[low:high], at[low:high] - start] = 1
+            tables.append(table)
+        total += tables[0] @ tables[1].T
+    return total
+
+
+def compare_blocks(members: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between the components of each family; one for each two components and pair of blocks.
+
+    ``members`` holds family, doc_id, component, n_shingles and shingles.  A
+    family of any size is dealt into blocks, and every two blocks meet in a task.
+    """
+    id_type = members.schema["doc_id"].dataType.simpleString()
+    sizes = members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    dealt = (members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+
+    def link(frame: pd.DataFrame) -> pd.DataFrame:
+        low = (frame.block == frame.low).to_numpy()
+        left = frame[low]
+        right = left if frame.low.iloc[0] == frame.high.iloc[0] else frame[~low]
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": frame.doc_id[:0], "b": frame.doc_id[:0]})
+        sets = [[numbers(s) for s in side.shingles] for side in (left, right)]
+        shared = shared_counts(*sets)
+        sizes = [np.array([len(s) for s in side], dtype=np.float32) for side in sets]
+        near = 100 * shared >= similarity * (sizes[0][:, None] + sizes[1][None] - shared)
+        i, j = np.nonzero(near & (left.component.to_numpy()[:, None] != right.component.to_numpy()[None]))
+        found = pd.DataFrame({"a": left.doc_id.to_numpy()[i], "b": right.doc_id.to_numpy()[j],
+                              "of_a": left.component.to_numpy()[i], "of_b": right.component.to_numpy()[j]})
+        return found.drop_duplicates(["of_a", "of_b"])[["a", "b"]]
+
+    return (dealt.select("family", "doc_id", "component", "shingles", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+            .groupBy("family", "low", "high").applyInPandas(link, f"a {id_type}, b {id_type}"))
+
+
 def agreeing(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Distinct pairs whose sizes allow the similarity and whose signatures agree often enough."""
     side = lambda x: classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
@@ -197,14 +267,28 @@ def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity:
 
     grouped = postings.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_postings = workspace.write(grouped.join(several.select("key"), "key"), "open_postings")
-    left, right = (open_postings.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    several = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.count("*").alias("size")).where("low < high"))
+    open_postings = workspace.write(grouped.join(several.select("key", "size"), "key"), "open_postings")
+    few, many = open_postings.where(F.col("size") <= FEW), open_postings.where(F.col("size") > FEW)
+    left, right = (few.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     across = left.join(right, (left.key == right.key) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
     new = across.select("a", "b").distinct().join(candidates, ["a", "b"], "left_anti")
     more = workspace.write(agreeing(new, classes, similarity), "cross_pairs")
+    found = []
     if not more.isEmpty():
-        links = links.union(compare(more, docs, workspace, "cross", words, similarity))
+        found.append(compare(more, docs, workspace, "cross", words, similarity))
+    if not many.isEmpty():
+        firsts = many.groupBy("key").agg(F.min("doc_id").alias("a"))
+        families = connected(many.join(firsts, "key").select("a", F.col("doc_id").alias("b")), workspace, "families")
+        families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+        sets = workspace.write(shingle_sets(docs, families, words), "family_sets")
+        members = (families.join(many.select("doc_id", "component").distinct(), "doc_id")
+                   .join(classes.select("doc_id", "n_shingles"), "doc_id").join(sets, "doc_id"))
+        found.append(workspace.write(compare_blocks(members, similarity), "family_links"))
+    if any(not f.isEmpty() for f in found):
+        for more in found:
+            links = links.union(more)
         groups = connected(links, workspace, "all")
 
     members = signed.select("doc_id", "n_shingles", "set_hash").join(
