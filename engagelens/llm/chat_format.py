@@ -1,7 +1,8 @@
 """Turn conversation records of any known layout into one training format.
 
-A record's layout is recognised by a fingerprint, the hash of its nested field
-paths, which selects a declarative mapping to turns.  Every turn becomes one
+A record's layout is recognised by a fingerprint, the hash of the nested field
+paths that carry its turns, which selects a declarative mapping to turns.  Other
+fields, such as ids and names, don't matter.  Every turn becomes one
 segment of text between control marks, with the span that the loss covers.
 Segments of a conversation joined in order are its training text, so a
 conversation of any length never has to fit into one row.
@@ -60,7 +61,8 @@ def field_paths(record: object) -> set[str]:
     while open_items:
         path, value = open_items.pop()
         if isinstance(value, dict) and value:
-            open_items += [(f"{path}.{k}" if path else k, v) for k, v in value.items()]
+            names = [(re.sub(r"([.\[\\])", r"\\\1", k), v) for k, v in value.items()]
+            open_items += [(f"{path}.{k}" if path else k, v) for k, v in names]
         elif isinstance(value, list) and value:
             open_items += [(f"{path}[]", v) for v in value]
         else:
@@ -73,6 +75,18 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
 
 
 MAPPINGS = {fingerprint(x.paths): x for x in LAYOUTS}
+CARRIERS = {path for x in LAYOUTS for path in x.paths}
+
+
+def carrying(paths: set[str]) -> set[str]:
+    """The paths that lead to roles and texts in some layout, or part of the way, or beyond."""
+    leads = lambda a, b: b.startswith((f"{a}.", f"{a}["))
+    return {p for p in paths if p in CARRIERS or any(leads(p, c) or leads(c, p) for c in CARRIERS)}
+
+
+def as_text(value: object) -> str:
+    """A field's text; empty for null and empty values, JSON for numbers."""
+    return value if isinstance(value, str) else "" if value in (None, [], {}) else json.dumps(value)
 
 
 def turns_of(record: dict, layout: Layout) -> list[tuple[str, str]]:
@@ -82,9 +96,11 @@ def turns_of(record: dict, layout: Layout) -> list[tuple[str, str]]:
     """
     if layout.fixed:
         last = len(layout.fixed) - 1
-        return [(role, record[f] or "") for i, (role, f) in enumerate(layout.fixed) if record[f] or i in (0, last)]
+        said = [(role, as_text(record[f])) for role, f in layout.fixed]
+        return [turn for i, turn in enumerate(said) if turn[1] or i in (0, last)]
     messages = record[layout.turns] if layout.turns else [record]
-    return [(ROLES.get(m[layout.role], m[layout.role] or ""), m[layout.text] or "") for m in messages]
+    turns = [(as_text(m.get(layout.role)), as_text(m.get(layout.text))) for m in messages]
+    return [(ROLES.get(role, role), text) for role, text in turns]
 
 
 def escape(text: str) -> str:
@@ -115,9 +131,10 @@ def format_records(records: DataFrame) -> DataFrame:
                     record = json.loads(text or "null")
                 except ValueError:
                     record = None
-                layout = fingerprint(field_paths(record))
+                paths = field_paths(record)
+                layout = fingerprint(carrying(paths))
                 if layout not in MAPPINGS:
-                    rows.append((conv, turn, 0, layout, None, None, None))
+                    rows.append((conv, turn, 0, fingerprint(paths), None, None, None))
                     continue
                 for part, (role, said) in enumerate(turns_of(record, MAPPINGS[layout])):
                     head, body = f"{TURN}{escape(role)}{TEXT}", escape(said)

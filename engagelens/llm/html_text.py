@@ -8,6 +8,7 @@ numbers, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -31,7 +32,8 @@ IMPLIED = {
 } | {tag: ({"p"}, {"td", "th", "li", "table", "button"}) for tag in APART | {"div", "address"}}
 #: What may stand in a head; any other tag, and text, ends a head that is still open.
 IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+HIDING = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 NEW_LINE, NEW_BLOCK = 1, 2
 
@@ -46,11 +48,13 @@ class Element:
 
     ``parts`` holds pieces of text, and numbers that ask for a new line or an
     empty line.  List items and table cells have a list of their own, all others
-    write to that of their parent.
+    write to that of their parent.  Nothing inside a ``hidden`` element shows;
+    inside an ``unseen`` one, an element can make itself visible again.
     """
 
     tag: str
     hidden: bool
+    unseen: bool
     parts: list[str | int]
     rows: list[list[str]] = field(default_factory=list)
     items: int = 0
@@ -90,16 +94,17 @@ class Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, [])]
+        self.open = [Element("", False, False, [])]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag's open elements
 
-    def nearest(self, tags: set[str], within: set[str]) -> int:
+    def innermost(self, tags: set[str]) -> int:
         """Index of the innermost open element with one of the tags, else 0."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                return i
-            if self.open[i].tag in within:
-                break
-        return 0
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def nearest(self, tags: set[str], within: set[str]) -> int:
+        """The innermost element with one of the tags, or 0 if one of ``within`` is open inside it."""
+        found = self.innermost(tags)
+        return found if found >= self.innermost(within) else 0
 
     def gap(self, tag: str) -> int | str:
         """The break around a tag; a list inside a list item only starts a new line."""
@@ -113,13 +118,16 @@ class Page(HTMLParser):
         if tag in IMPLIED and (i := self.nearest(*IMPLIED[tag])):
             self.close_from(i)
         parent, given = self.open[-1], dict(attrs)
-        hidden = (parent.hidden or tag in UNSEEN or "hidden" in given
-                  or bool(HIDING.search(given.get("style") or "")))
+        style = given.get("style") or ""
+        hidden = parent.hidden or tag in UNSEEN or "hidden" in given or bool(HIDING.search(style))
+        visibility = VISIBILITY.findall(style)
+        unseen = visibility[-1].lower() != "visible" if visibility else parent.unseen
         if not hidden:
             parent.parts.append(self.gap(tag))
         if tag not in VOID:
             own = tag in {"li", "td", "th", "table"}
-            self.open.append(Element(tag, hidden, [] if own else parent.parts))
+            self.places[tag].append(len(self.open))
+            self.open.append(Element(tag, hidden, unseen, [] if own else parent.parts))
             if tag == "tr" and (i := self.nearest({"table"}, set())):
                 self.open[i].rows.append([])
 
@@ -131,7 +139,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and not SPACE.fullmatch(data):
             self.close_from(len(self.open) - 1)
-        if not self.open[-1].hidden:
+        if not self.open[-1].hidden and not self.open[-1].unseen:
             kept = self.nearest({"pre", "textarea"}, {"td", "th", "li"})
             self.open[-1].parts.append(data.replace(" ", FIXED_SPACE) if kept else SPACE.sub(" ", data))
 
@@ -139,13 +147,14 @@ class Page(HTMLParser):
         """Close the element at ``index`` and all inside it, innermost first."""
         while len(self.open) > index:
             done = self.open.pop()
+            self.places[done.tag].pop()
             if done.hidden:
                 continue
             to = self.open[-1].parts
             if done.tag == "li":
                 of = self.open[self.nearest({"ul", "ol"}, set())]
                 of.items += 1
-                mark = f"{of.items}. " if of.tag == "ol" else "- "
+                mark = "" if done.unseen else f"{of.items}. " if of.tag == "ol" else "- "
                 to += [NEW_LINE, mark + re.sub(r"\n(?=[^\n])", "\n" + " " * len(mark), lay_out(done.parts))]
             elif done.tag in {"td", "th"}:
                 table = self.open[self.nearest({"table"}, set())]
