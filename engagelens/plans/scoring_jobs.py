@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from engagelens.config import BATCH_QUALITY, DEFAULT_SCORING, ON_DEMAND_QUALITY
 from engagelens.functions.numeric import sigmoid
-from engagelens.operators import flooding, quality, ranking, reports, scoring, sensitivity, serving, timeline
+from engagelens.operators import certainty, flooding, quality, ranking, reports, scoring, sensitivity, serving, timeline
 from engagelens.operators.entropy_weights import entropy_weights
+from engagelens.operators.fair_sentiment import fair_sentiment
 from engagelens.plans.corpus import Corpus
 from engagelens.workspace import Workspace
 
@@ -109,3 +110,16 @@ def objective_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
         replace(DEFAULT_SCORING, base_weights=of_metrics)), "derived_scores")
     return (serving.rank_videos(scores).join(c.scored.select("bvid", F.col("rank_dynamic").alias("rank_dynamic_default")), "bvid")
             .select("bvid", "quality_q", "score_static", "score_dynamic", "rank_static", "rank_dynamic", "rank_dynamic_default"))
+
+
+def rank_certainty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each video's quality and rank could move, given how many comments it has and how they differ."""
+    c = Corpus(spark, data_dir)
+    errors = c.ws.write(certainty.quality_errors(c.analyzed), "quality_errors")
+    return certainty.rank_certainty(c.clean_videos, c.scored, errors)
+
+
+def fair_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each video is received, apart from how kindly its commenters judge in general."""
+    c = Corpus(spark, data_dir, Workspace(spark, name="fair-sentiment"))
+    return fair_sentiment(c.analyzed, c.ws)
