@@ -15,6 +15,7 @@ pubdate timestamp_ntz, owner_uid bigint, owner_name string, view_count bigint, l
 favorite_count bigint, share_count bigint, reply_count bigint, danmaku_count bigint"""
 COMMENT = """bvid string, aid bigint, rpid bigint, uid bigint, uname string, level int, ctime {ctime}, like_count bigint,
 reply_count bigint, message string"""
+PROBS = "rpid bigint, model_id string, probs array<double>, scored_at timestamp"
 
 
 class CrawledCorpus:
@@ -22,6 +23,8 @@ class CrawledCorpus:
 
     ``replies`` holds the latest crawl of every valid comment, repeats included:
     which copy of a repeated text counts can change with a later crawl.
+    ``probs`` holds the latest usable model result of each comment, for corpora
+    that store results as they arrive.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,6 +32,7 @@ class CrawledCorpus:
         self.videos = table("clean_videos", f"{CLEAN_VIDEO}, crawled_at timestamp")
         self.replies = table("replies", COMMENT.format(ctime="bigint") + ", crawled_at timestamp, position int")
         self.comments = table("clean_comments", COMMENT.format(ctime="timestamp_ntz"))
+        self.probs = BucketTable(spark, f"{folder}/probs", PROBS, by="rpid")
 
     def add_videos(self, video_raw: DataFrame) -> list[int]:
         """Take in crawled video records; returns the buckets that changed."""
@@ -39,13 +43,22 @@ class CrawledCorpus:
         self.replies.upsert(cleaning.latest_per_rpid(cleaning.prepared_comments(comment_raw)), "rpid", "crawled_at")
         return self.comments.follow(self.replies, lambda rows: cleaning.finish_comments(cleaning.repeat_groups(rows)))
 
+    def add_probs(self, comment_probs: DataFrame, model_id: str = "v2") -> list[int]:
+        """Take in results of one model; returns the buckets that changed."""
+        usable = comment_probs.where((F.col("model_id") == model_id) & F.col("probs").isNotNull())
+        latest = cleaning.latest_per_key(usable.select("rpid", "model_id", "probs", "scored_at"), "rpid", "scored_at")
+        return self.probs.upsert(latest, "rpid", "scored_at")
+
+    def ranked(self, comment_probs: DataFrame, workspace: Workspace, name: str = "scored") -> DataFrame:
+        """Scores and ranks of all stored videos; writes the scores."""
+        analyzed = sentiment.label_sentiment(self.comments.read(), comment_probs)
+        return serving.rank_videos(workspace.write(
+            serving.unranked_scores(self.videos.read().drop("crawled_at"), analyzed), f"{name}_unranked"))
+
     def scored(self, comment_probs: DataFrame, workspace: Workspace, name: str) -> DataFrame:
         """Score and rank all stored videos and write the result."""
-        videos = self.videos.read().drop("crawled_at")
-        analyzed = sentiment.label_sentiment(self.comments.read(), comment_probs)
-        unranked = workspace.write(serving.unranked_scores(videos, analyzed), f"{name}_unranked")
-        ranked = serving.rank_videos(unranked).join(videos.select("bvid", "view_count"), "bvid")
-        return workspace.write(ranked, name)
+        views = self.videos.read().select("bvid", "view_count")
+        return workspace.write(self.ranked(comment_probs, workspace, name).join(views, "bvid"), name)
 
 
 def utc_day(moment: str) -> Column:

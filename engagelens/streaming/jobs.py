@@ -19,6 +19,7 @@ from engagelens.plans.analyze_jobs import ServingStore
 from engagelens.plans.crawl_jobs import CrawledCorpus
 from engagelens.sources import payloads, schemas
 from engagelens.sources.snapshots import SnapshotTable
+from engagelens.workspace import Workspace
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -51,6 +52,28 @@ def stream_clean_comments(spark: SparkSession, source: str, target: str, checkpo
     return corpus.comments.read()
 
 
+# --------------------------------------------------------- live ranking
+
+def stream_live_ranking(spark: SparkSession, videos: str, comments: str, probs: str, target: str, checkpoint: str,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Keep the scored and ranked videos current while videos, comments and model results arrive.
+
+    Each of the three folders is a stream of its own.  A batch rewrites only the
+    buckets of the stored corpus that it touches, and which copy of a row counts
+    depends on its crawl or scoring time, so rows may arrive in any order and more
+    than once.  After what has arrived is stored, all videos are scored anew, as one
+    new video can change every score, and written as the next version of the table
+    ``scored_videos``.  A run that stopped before that is made up for by the next.
+    """
+    corpus = CrawledCorpus(spark, target)
+    for name, folder, schema, add in (("videos", videos, schemas.VIDEO_RAW, corpus.add_videos),
+                                      ("comments", comments, schemas.COMMENT_RAW, corpus.add_comments),
+                                      ("probs", probs, schemas.COMMENT_PROBS, corpus.add_probs)):
+        _run(_source(spark, folder, schema, files_per_batch), lambda batch, _, add=add: add(batch), f"{checkpoint}/{name}")
+    scored = SnapshotTable(spark, f"{target}/scored_videos")
+    return scored.write(corpus.ranked(corpus.probs.read(), Workspace(spark, name="live-ranking")), scored.next_version())
+
+
 # ------------------------------------------------------ payload ingest
 
 def stream_payload_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
