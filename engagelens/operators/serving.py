@@ -66,9 +66,10 @@ def publish_videos(clean_videos: DataFrame) -> DataFrame:
 
 
 def publish_video_scores(scored: DataFrame, videos: DataFrame, as_of: Column) -> DataFrame:
-    """Scores of published videos, NaN as null, stamped with ``as_of``."""
+    """Scores of published videos, with ranks if ``scored`` has them, NaN as null, stamped with ``as_of``."""
     doubles = {"s_score", "c_score", "d_score", "quality_q", "score_static", "score_dynamic"}
-    cols = [nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c) for c in SCORE_COLUMNS]
+    cols = [nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c)
+            for c in SCORE_COLUMNS if c in scored.columns]
     return (scored.join(videos.select("bvid"), "bvid", "left_semi")
             .select(*cols, as_of.cast("timestamp").alias("updated_at")))
 

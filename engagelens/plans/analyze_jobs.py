@@ -55,6 +55,11 @@ class ServingStore:
     def video_scores(self) -> DataFrame:
         return self.read("video_scores")
 
+    @property
+    def scores_without_ranks(self) -> DataFrame:
+        """The stored scores, whose ranks cost nothing to leave unread."""
+        return self.video_scores
+
     @property
     def comments(self) -> DataFrame:
         return self.read("comments")

@@ -93,13 +93,19 @@ class Corpus:
         return self._stage(serving.publish_videos(self.clean_videos), "serving_videos",
                            serving=True)
 
+    def _published_scores(self, scores: DataFrame) -> DataFrame:
+        stamp = self.video_raw.agg(F.max("crawled_at").alias("_as_of"))
+        return serving.publish_video_scores(scores.crossJoin(F.broadcast(stamp)), self.videos, F.col("_as_of"))
+
     @cached_property
     def video_scores(self) -> DataFrame:
         """Serving scores table (full refresh), stamped with the latest crawl time."""
-        stamp = self.video_raw.agg(F.max("crawled_at").alias("_as_of"))
-        scores = serving.publish_video_scores(
-            self.scored.crossJoin(F.broadcast(stamp)), self.videos, F.col("_as_of"))
-        return self._stage(scores, "serving_video_scores", serving=True)
+        return self._stage(self._published_scores(self.scored), "serving_video_scores", serving=True)
+
+    @property
+    def scores_without_ranks(self) -> DataFrame:
+        """The serving scores for reports that need no ranks, which saves ranking all videos."""
+        return self._published_scores(self.unranked)
 
     @cached_property
     def comments(self) -> DataFrame:

@@ -101,12 +101,12 @@ def constraint_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     comments = c.clean_comments.join(
         c.analyzed.select("rpid", "sentiment_label"), "rpid")
-    return audit.constraint_audit(c.clean_videos, c.scored, comments)
+    return audit.constraint_audit(c.clean_videos, c.unranked, comments)
 
 
 def orphan_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
-    return audit.orphan_cascade(c.clean_videos, c.clean_comments, c.scored)
+    return audit.orphan_cascade(c.clean_videos, c.clean_comments, c.unranked)
 
 
 def pseudonymised_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

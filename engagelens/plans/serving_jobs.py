@@ -116,7 +116,7 @@ def video_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_summary_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     c = published(spark, data_dir, store)
-    return serving.category_summary(c.videos, c.video_scores)
+    return serving.category_summary(c.videos, c.scores_without_ranks)
 
 
 def video_label_breakdown_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -129,7 +129,7 @@ def video_score_histogram_job(spark: SparkSession, data_dir: str, store: str | N
 
 def stats_overview_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     c = published(spark, data_dir, store)
-    return serving.stats_overview(c.videos, c.comments, c.video_scores)
+    return serving.stats_overview(c.videos, c.comments, c.scores_without_ranks)
 
 
 def stats_label_counts_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
