@@ -21,6 +21,8 @@ from engagelens.sources import payloads, schemas
 from engagelens.sources.snapshots import SnapshotTable
 from engagelens.workspace import Workspace
 
+BATCH_BYTES = 4 << 30
+
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -30,15 +32,20 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
-def _source(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
+    """Arriving files as a stream, by default in batches of up to ``BATCH_BYTES``.
+
+    Every batch reads tables stored before it, so the number of batches must not
+    follow from how many files the arriving rows happen to be divided into.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 # ------------------------------------------------------- clean comments
 
 def stream_clean_comments(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Clean arriving comment documents into an upserted clean comment table.
 
     The latest crawl of each comment is kept, because a later crawl can change
@@ -55,7 +62,7 @@ def stream_clean_comments(spark: SparkSession, source: str, target: str, checkpo
 # --------------------------------------------------------- live ranking
 
 def stream_live_ranking(spark: SparkSession, videos: str, comments: str, probs: str, target: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Keep the scored and ranked videos current while videos, comments and model results arrive.
 
     Each of the three folders is a stream of its own.  A batch rewrites only the
@@ -77,7 +84,7 @@ def stream_live_ranking(spark: SparkSession, videos: str, comments: str, probs:
 # ------------------------------------------------------ payload ingest
 
 def stream_payload_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Land arriving API responses as raw video records and comment documents.
 
     Each batch's parsed rows are kept in a log (one committed snapshot per
@@ -115,7 +122,7 @@ def stream_payload_ingest(spark: SparkSession, source: str, target: str, checkpo
 def stream_analyze_requests(spark: SparkSession, source: str, store: ServingStore,
                             raw_videos: DataFrame, replies: DataFrame, comment_probs: DataFrame,
                             target: str, checkpoint: str, as_of: DataFrame, taxonomy: tuple[DataFrame, DataFrame],
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Analyse arriving requests batch by batch against the serving tables.
 
     ``taxonomy`` holds the sub-categories and the ranges that name a stored video's category.
@@ -159,7 +166,7 @@ def stream_analyze_requests(spark: SparkSession, source: str, store: ServingStor
 # ---------------------------------------------------- sentiment stream
 
 def stream_sentiment_scoring(spark: SparkSession, source: str, scorer, model_id: str,
-                             target: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                             target: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Score arriving clean comments once per model, appending probability rows.
 
     ``scorer`` maps a message column to the positive-class probability.  A
@@ -179,8 +186,6 @@ def stream_sentiment_scoring(spark: SparkSession, source: str, scorer, model_id:
             todo = incremental.without_stored(todo, stored.where(F.col("model_id") == model_id), "rpid")
         log.write(sentiment.score_comments(todo, scorer, model_id, batch_id), batch_id)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(source)
-    _run(stream, handle, checkpoint)
+    _run(_source(spark, source, schema, files_per_batch), handle, checkpoint)
     stored = log.read_all()
     return sentiment.score_comments(spark.createDataFrame([], schema), scorer, model_id, 0) if stored is None else stored

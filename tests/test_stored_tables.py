@@ -98,6 +98,22 @@ def test_comment_stream_leaves_other_videos_files(spark, odd, tmp_path):
     assert table.entries() == before
 
 
+def batches(checkpoint) -> int:
+    return len([p for p in Path(checkpoint).rglob("commits/*") if p.name.isdigit()])
+
+
+def test_comments_in_many_files_are_one_batch(spark, odd, tmp_path):
+    docs = Tables(spark, odd).comment_raw
+    docs.repartition(6).write.parquet(str(tmp_path / "in"))
+    got = jobs.stream_clean_comments(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert batches(tmp_path / "checkpoint") == 1
+    assert rows(got) == rows(cleaning.clean_comments(docs))
+
+
+def rows(df):
+    return sorted(map(str, df.collect()))
+
+
 def test_scoring_stream_restarts_after_a_stopped_first_write(spark, tmp_path):
     source, out = tmp_path / "in", tmp_path / "out"
     clean = "bvid string, aid bigint, rpid bigint, uid bigint, uname string, level int, ctime timestamp_ntz, " \
@@ -116,7 +132,7 @@ def test_stream_stores_the_categories_of_the_batch(spark, sf001, tmp_path):
     analyze_jobs.run_analysis(batch, corpus, requests, ws, "run")
     streamed = analyze_jobs.ServingStore(spark, str(tmp_path / "store"))
     streamed.refresh(corpus)
-    requests.coalesce(1).write.parquet(str(tmp_path / "in"))
+    requests.repartition(5).write.parquet(str(tmp_path / "in"))
     _, raw_videos, replies = analyze_jobs.landed_inputs(corpus)
     jobs.stream_analyze_requests(spark, str(tmp_path / "in"), streamed, raw_videos, replies, corpus.comment_probs,
                                  str(tmp_path / "out"), str(tmp_path / "checkpoint"),
@@ -124,6 +140,7 @@ def test_stream_stores_the_categories_of_the_batch(spark, sf001, tmp_path):
                                  (corpus.tables.tid_category, corpus.tables.tid_range))
     stored = lambda store: sorted((r.bvid, r.category, r.owner_name or "") for r in store.read("videos").collect())
     assert stored(streamed) == stored(batch)
+    assert batches(tmp_path / "checkpoint") == 1  # however many files hold the requests
 
 
 def test_analysis_needs_stored_videos(spark):
