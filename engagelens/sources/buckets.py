@@ -19,6 +19,7 @@ from engagelens.sources.snapshots import SnapshotTable
 from engagelens.workspace import path_exists
 
 BUCKETS = 64
+INDEX = "bucket int, path string, source string"
 
 
 class BucketTable:
@@ -26,7 +27,7 @@ class BucketTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, by: str = "bvid", buckets: int = BUCKETS):
         self.spark, self.folder, self.schema, self.by, self.buckets = spark, folder.rstrip("/"), schema, by, buckets
-        self.index = SnapshotTable(spark, f"{self.folder}/index")
+        self.index = SnapshotTable(spark, f"{self.folder}/index", INDEX)
 
     def bucket(self, column: str | None = None) -> Column:
         return F.pmod(F.xxhash64(column or self.by), F.lit(self.buckets)).cast("int")
@@ -45,15 +46,14 @@ class BucketTable:
         """Make ``rows`` the whole content of the buckets that ``sources`` names."""
         target = f"{self.folder}/rows/{uuid.uuid4().hex}"
         columns = self.spark.createDataFrame([], self.schema).columns
-        # Ranges over bucket and all row values divide a bucket that holds a popular key.
-        placed = rows.select(*columns, self.bucket().alias("bucket")).repartitionByRange("bucket", F.xxhash64(*columns))
+        # Rebalancing divides a bucket that holds a popular key.
+        placed = rows.select(*columns, self.bucket().alias("bucket")).hint("rebalance", "bucket")
         placed.write.partitionBy("bucket").parquet(target)
         entries = self.entries()
         for bucket, source in sources.items():
             path = f"{target}/bucket={bucket}"
             entries[bucket] = (path if path_exists(self.spark, path) else None, source)
-        index = self.spark.createDataFrame([(b, *entry) for b, entry in sorted(entries.items())],
-                                           "bucket int, path string, source string")
+        index = self.spark.createDataFrame([(b, *entry) for b, entry in sorted(entries.items())], INDEX)
         self.index.write(index.coalesce(1), self.index.next_version())
 
     def upsert(self, rows: DataFrame, key: str, newest: str) -> list[int]:
@@ -64,12 +64,18 @@ class BucketTable:
         """
         columns = self.spark.createDataFrame([], self.schema).columns
         staged = f"{self.folder}/arrived/{uuid.uuid4().hex}"
-        rows.select(*columns).write.parquet(staged)
-        arrived = self.spark.read.schema(self.schema).parquet(staged)
-        held = self.read().select(key, F.col(newest).alias("_held"), self.bucket().alias("_from"))
-        held = held.join(arrived.select(key), key, "left_semi")
-        later = F.col("_from").isNull() | F.coalesce(F.col(newest) > F.col("_held"), F.col(newest).isNotNull() & F.col("_held").isNull())
-        fresh = arrived.join(held, key, "left").where(later)
+        if self.entries():
+            # The stored keys are cut to those that arrive, so few new rows don't shuffle a large table.
+            rows.select(*columns).write.parquet(f"{staged}/all")
+            arrived = self.spark.read.schema(self.schema).parquet(f"{staged}/all")
+            held = self.read().select(key, F.col(newest).alias("_held"), self.bucket().alias("_from"))
+            held = held.join(arrived.select(key), key, "left_semi")
+            later = F.col("_from").isNull() | F.coalesce(F.col(newest) > F.col("_held"), F.col(newest).isNotNull() & F.col("_held").isNull())
+            fresh = arrived.join(held, key, "left").where(later).select(*columns, "_from")
+        else:
+            fresh = rows.select(*columns, F.lit(None).cast("int").alias("_from"))
+        fresh.write.parquet(f"{staged}/fresh")
+        fresh = self.spark.read.schema(f"{self.schema}, _from int").parquet(f"{staged}/fresh")
         moves = fresh.select(F.explode(F.array(self.bucket(), "_from")).alias("b")).where("b is not null").distinct()
         touched = sorted(r.b for r in moves.collect())
         if touched:

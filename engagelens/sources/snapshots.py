@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
+        """``schema`` saves looking it up in the files of each snapshot that is read."""
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.schema = schema
+
+    def _read(self, *paths: str) -> DataFrame:
+        reader = self.spark.read
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -58,12 +64,12 @@ class SnapshotTable:
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         p = self.latest_path(before)
-        return self.spark.read.parquet(p) if p else None
+        return self._read(p) if p else None
 
     def read_all(self) -> DataFrame | None:
         """Every committed version together (for append-only logs)."""
         paths = [p for _, p in sorted(self.committed().items())]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._read(*paths) if paths else None
 
     def next_version(self) -> int:
         vs = self.versions()
@@ -72,7 +78,7 @@ class SnapshotTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` (a no-op read if that version already committed)."""
         if self.has(version):
-            return self.spark.read.parquet(self.path(version))
+            return self._read(self.path(version))
         target = f"{self.folder}/v={version:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(self.path(version))
+        return self._read(self.path(version))

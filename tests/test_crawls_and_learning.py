@@ -37,6 +37,13 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert table.upsert(spark.createDataFrame(changes, table.schema), "id", "at") == []
 
 
+def test_first_rows_are_stored_without_a_join(spark, tmp_path):
+    table = BucketTable(spark, str(tmp_path / "t"), "bvid string, n long")
+    table.upsert(spark.range(1000).select(F.lit("popular").alias("bvid"), F.col("id").alias("n")), "n", "n")
+    assert {p.name for p in (tmp_path / "t/arrived").glob("*/*")} == {"fresh"}
+    assert table.read().agg(F.sum("n")).first()[0] == 499500 and len(files(tmp_path / "t/rows")) == 1
+
+
 def test_derived_table_makes_up_for_a_stopped_run(spark, tmp_path):
     source, derived = (BucketTable(spark, str(tmp_path / n), "bvid string, n long") for n in "sd")
     double = lambda df: df.withColumn("n", F.col("n") * 2)
