@@ -53,14 +53,20 @@ def landed_clean_videos(raw_videos: DataFrame, zone: str = DEFAULT_ZONE) -> Data
     return cleaning.clean_videos(raw_videos, zone, order_col="fetched_at")
 
 
+def _keep(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def on_demand_comments(replies: DataFrame, videos: DataFrame, comment_probs: DataFrame,
-                       model_id: str = "v2", zone: str = DEFAULT_ZONE) -> DataFrame:
+                       model_id: str = "v2", zone: str = DEFAULT_ZONE,
+                       stage: Callable[[DataFrame, str], DataFrame] = _keep) -> DataFrame:
     """Landed replies of ``videos`` cleaned, deduplicated per text and labelled.
 
     ``replies`` are flattened reply pages (capped at the on-demand page
     limit).  The first copy of a cleaned text per video, in page and
     position order, is kept whoever wrote it; replies without a stored
-    probability of ``model_id`` are left out.
+    probability of ``model_id`` are left out.  ``stage`` may materialise the
+    kept replies, which are few beside the stored probabilities.
     """
     rows = (replies.join(videos.select("bvid", "aid"), "aid")
             .withColumn("message", clean_text("message"))
@@ -69,7 +75,9 @@ def on_demand_comments(replies: DataFrame, videos: DataFrame, comment_probs: Dat
     first = (rows.groupBy("bvid", "message")
              .agg(F.min(F.struct("page", "position", *rest)).alias("_f"))
              .select("bvid", "message", "_f.*"))
-    probs = usable_probs(comment_probs, model_id).drop("model_id")
+    first = stage(first, "kept_replies")
+    # Only the replies' own probabilities are brought into order, not those of the whole corpus.
+    probs = usable_probs(comment_probs.join(first.select("rpid"), "rpid", "left_semi"), model_id).drop("model_id")
     labelled = with_sentiment(first.join(probs, "rpid"), "p_pos",
                               DEFAULT_SENTIMENT.threshold(model_id))
     return labelled.select(
@@ -112,10 +120,6 @@ def stored_form(videos: DataFrame, exact: DataFrame, ranges: DataFrame) -> DataF
             .select(*serving.VIDEO_COLUMNS))
 
 
-def _keep(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
 def analyze(requests: DataFrame, raw_videos: DataFrame, replies: DataFrame,
             comment_probs: DataFrame, videos: DataFrame, scores: DataFrame,
             as_of: DataFrame, stage: Callable[[DataFrame, str], DataFrame] = _keep) -> Analysis:
@@ -133,7 +137,7 @@ def analyze(requests: DataFrame, raw_videos: DataFrame, replies: DataFrame,
     candidates = wanted.join(known, "bvid", "left_anti")
     landed = stage(landed_clean_videos(raw_videos.join(candidates, "bvid", "left_semi")),
                    "landed_videos")
-    comments = stage(on_demand_comments(replies, landed, comment_probs), "landed_comments")
+    comments = stage(on_demand_comments(replies, landed, comment_probs, stage=stage), "landed_comments")
     scored = stage(frozen_corpus_score(landed, comments, videos), "scored")  # ranks join on exact values
     ranked = stage(rank_estimate(scored, scores), "ranked")
     status = (F.when(F.col("_known").isNotNull(), "cached")

@@ -138,7 +138,7 @@ def _frozen_scores(c: Corpus) -> DataFrame:
     _, raw_videos, replies = landed_inputs(c)
     new = incremental.landed_clean_videos(raw_videos).join(c.videos.select("bvid"), "bvid",
                                                             "left_anti")
-    comments = incremental.on_demand_comments(replies, new, c.comment_probs)
+    comments = incremental.on_demand_comments(replies, new, c.comment_probs, stage=c.ws.write)
     return incremental.frozen_corpus_score(new, comments, c.videos).select(
         "bvid", "comment_count_used", "quality_q", "score_static", "score_dynamic")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from engagelens.operators import cleaning
+from engagelens.operators import cleaning, incremental
+from engagelens.plans.analyze_jobs import landed_inputs
 from engagelens.plans.corpus import Corpus
 from engagelens.sources.tables import Tables
 
@@ -50,3 +51,11 @@ def test_global_rank_has_no_single_partition_window_over_rows(spark, sf001):
     plan = _plan(dense_rank_desc(df, "v", "r"))
     # The only unpartitioned window runs over the per-bucket counts.
     assert plan.count("SinglePartition") <= 1, plan
+
+
+def test_analysis_orders_only_the_probabilities_of_its_own_replies(spark, sf001):
+    corpus = Corpus(spark, sf001)
+    _, raw_videos, replies = landed_inputs(corpus)
+    found = incremental.on_demand_comments(replies, raw_videos, corpus.comment_probs)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.split("max_by(probs", 1)[1], plan
