@@ -47,6 +47,22 @@ def test_unreadable_files_are_set_aside(spark):
     assert len(rows) == 1 and rows[0].source_file.endswith("bad.json")
 
 
+def test_many_small_files_share_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="raw-json-many-")
+    for i in range(80):  # made-up records for the test
+        with open(f"{folder}/{i}.json", "w", encoding="utf-8") as fh:
+            fh.write(f'{{\n"bvid": "BV{i}",\n"aid": {i}}}')
+    ws, setting = Workspace(spark, name="raw-json-many"), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")  # so that Spark reads each file in a partition of its own
+    try:
+        good, _ = split_readable(read_raw_videos(spark, folder, multi_line=True), ws, "many")
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.aid for r in good.collect()) == list(range(80))
+    assert len(ws.read("many").inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_model_adapter_scores_through_arrow_batches(spark):
     def make_model():
         def predict(texts: np.ndarray) -> np.ndarray:
