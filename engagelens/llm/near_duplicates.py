@@ -3,7 +3,7 @@
 A document is its set of word shingles, and its signature holds the least value
 of that set under ``COORDINATES`` hash functions.  Two documents agree in a
 coordinate with the likelihood of their similarity.  Documents are posted under
-keys of ``KEY_COORDINATES`` coordinate values each.  Pairs that meet in a posting
+keys of ``KEY_COORDINATES`` coordinate values each, of which a byte is kept.  Pairs that meet in a posting
 and agree in at least ``AGREEING`` coordinates are compared on their full sets.
 
 Within a posting, documents are first compared with the smallest one, which
@@ -26,10 +26,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagelens.llm.components import connected
+from engagelens.llm.texts import perhaps_among
 from engagelens.workspace import Workspace
 
 WORDS = 5
@@ -96,16 +97,16 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-def posting_keys(least: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each choice of coordinates."""
-    keys = np.arange(KEYS, dtype=np.uint64)
-    for column in least[CHOSEN].T:
-        keys = mixed(keys + column)
+def posting_keys(signatures: np.ndarray) -> np.ndarray:
+    """One 64-bit key of each signature for each choice of coordinates."""
+    keys = np.tile(np.arange(KEYS, dtype=np.uint64), (len(signatures), 1))
+    for chosen in CHOSEN.T:
+        keys = mixed(keys + signatures[:, chosen])
     return keys.view(np.int64)
 
 
 def sign(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id, n_shingles, set_hash (equal for equal sets), signature and keys of every document.
+    """doc_id, n_shingles, set_hash (equal for equal sets) and signature of every document.
 
     The signature keeps one byte of each coordinate.
     """
@@ -113,21 +114,34 @@ def sign(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, wholes, signatures, keys = [], [], [], []
+            counts, wholes, signatures = [], [], []
             for text in batch.column("text"):
                 hashes = shingles(text.as_py(), words)
-                least = signature(hashes)
                 counts.append(len(hashes))
                 wholes.append(xxhash.xxh3_128_digest(hashes.tobytes()))
-                signatures.append(least.astype(np.uint8).tobytes())
-                keys.append(posting_keys(least))
+                signatures.append(signature(hashes).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(wholes, pa.binary()),
-                 pa.array(signatures, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_hash", "signature", "keys"])
+                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_hash", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_shingles long, set_hash binary, signature binary, keys array<long>")
+        run, f"doc_id {id_type}, n_shingles long, set_hash binary, signature binary")
+
+
+def post(classes: DataFrame) -> DataFrame:
+    """doc_id and key of every posting.  Keys are made of the signatures, as storing them would take three times as much."""
+    id_type = classes.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                rows = batch.slice(at, 1024)
+                values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), dtype=np.uint8)
+                keys = posting_keys(values.reshape(-1, COORDINATES))
+                ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(keys)), KEYS)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(keys.ravel())], ["doc_id", "key"])
+
+    return classes.select("doc_id", "signature").mapInArrow(run, f"doc_id {id_type}, key long")
 
 
 def numbers(packed: bytes) -> np.ndarray:
@@ -147,7 +161,8 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
+    wanted = perhaps_among(docs.select("doc_id", "text"), ids, "doc_id").where("perhaps")  # so few texts are shuffled
+    return wanted.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
         run, f"doc_id {id_type}, shingles binary")
 
 
@@ -254,14 +269,17 @@ def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity:
     signed = workspace.write(sign(docs, words), "signatures")
     filled = signed.where("n_shingles > 0")
     classes = workspace.write(filled.groupBy("set_hash").agg(
-        F.min_by(F.struct("doc_id", "n_shingles", "signature", "keys"), "doc_id").alias("x"))
+        F.min_by(F.struct("doc_id", "n_shingles", "signature"), "doc_id").alias("x"))
         .select("set_hash", "x.*"), "classes")
 
-    posted = classes.select("doc_id", F.explode("keys").alias("key"))
-    shared = posted.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    postings = workspace.write(posted.join(shared.select("key", "first"), "key"), "postings")
+    posting = Window.partitionBy("key")
+    shared = post(classes).select("key", "doc_id", F.min("doc_id").over(posting).alias("first"),
+                                  F.max("doc_id").over(posting).alias("last")).where("first < last")
+    postings = workspace.write(shared.drop("last"), "postings")
+    met = workspace.write(perhaps_among(classes.select("doc_id", "n_shingles", "signature"), postings, "doc_id")
+                          .where("perhaps").drop("perhaps"), "met")
     near = postings.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    candidates = workspace.write(agreeing(near, classes, similarity), "near_pairs")
+    candidates = workspace.write(agreeing(near, met, similarity), "near_pairs")
     links = compare(candidates, docs, workspace, "near", words, similarity)
     groups = connected(links, workspace, "near")
 
@@ -274,7 +292,7 @@ def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity:
     left, right = (few.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     across = left.join(right, (left.key == right.key) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
     new = across.select("a", "b").distinct().join(candidates, ["a", "b"], "left_anti")
-    more = workspace.write(agreeing(new, classes, similarity), "cross_pairs")
+    more = workspace.write(agreeing(new, met, similarity), "cross_pairs")
     found = []
     if not more.isEmpty():
         found.append(compare(more, docs, workspace, "cross", words, similarity))
@@ -284,7 +302,7 @@ def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity:
         families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
         sets = workspace.write(shingle_sets(docs, families, words), "family_sets")
         members = (families.join(many.select("doc_id", "component").distinct(), "doc_id")
-                   .join(classes.select("doc_id", "n_shingles"), "doc_id").join(sets, "doc_id"))
+                   .join(met.select("doc_id", "n_shingles"), "doc_id").join(sets, "doc_id"))
         found.append(workspace.write(compare_blocks(members, similarity), "family_links"))
     if any(not f.isEmpty() for f in found):
         for more in found:

@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from engagelens.llm import near_duplicates
+from pyspark.sql import functions as F
+
+from engagelens.llm import near_duplicates, texts
 from engagelens.workspace import Workspace
 
 
@@ -43,3 +45,27 @@ def test_family_of_near_copies_matches_brute_force(spark, monkeypatch, block):
                 root = [low if x == high else x for x in root]
     assert len(set(root)) > 20
     assert got == {f"d{i:03}": f"d{x:03}" for i, x in enumerate(root)}
+
+
+def test_filter_lets_all_wanted_ids_pass_and_few_others(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
+    ids = rows.where("doc_id % 50 = 7").select("doc_id")
+    judged = texts.perhaps_among(rows, ids.union(ids), "doc_id")
+    assert judged.columns == ["doc_id", "text", "perhaps"] and judged.count() == 20_000
+    passed = {r.doc_id for r in judged.where("perhaps").collect()}
+    assert set(range(7, 20_000, 50)) <= passed and len(passed) < 420
+    assert not texts.perhaps_among(rows, ids.limit(0), "doc_id").where("perhaps").head(1)
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text"))
+    ids, setting = docs.where("doc_id < 3").select("doc_id"), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)  # as for more ids than are broadcast
+    try:
+        sets = near_duplicates.shingle_sets(docs, ids, 4)
+        assert sorted(r.doc_id for r in sets.collect()) == [0, 1, 2]
+        plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "bitmap_construct_agg" in plan
