@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from engagelens.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
 from engagelens.llm.jobs import tokenizer_file
-from engagelens.llm.texts import read_table
+from engagelens.llm.texts import perhaps_among, read_table
 from engagelens.workspace import Workspace
 
 
@@ -44,9 +44,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = with_row_keys(docs, workspace)
     given_id = F.col("given.doc_id")
     ids = rows.select("doc_id", F.struct(given_id.isNull().alias("missing"), given_id.alias("id"), "doc_id").alias("place"))
-    kept = (near_duplicates.group(rows, workspace).join(ids, "doc_id")
-            .groupBy("component_id").agg(F.min("place").alias("place")).select("place.doc_id"))
-    return as_given(rows.join(kept, "doc_id", "left_semi"), docs)
+    groups = near_duplicates.group(rows, workspace).select("doc_id", "component_id")
+    places = workspace.write(groups.join(ids, "doc_id"), "places")
+    kept = places.groupBy("component_id").agg(F.min("place").alias("place")).select("place.doc_id")
+    dropped = workspace.write(places.select("doc_id").join(kept, "doc_id", "left_anti"), "dropped")
+    # Most texts are kept without a shuffle; only those that the filter can't tell from dropped ones are joined.
+    judged = perhaps_among(rows, dropped, "doc_id")
+    unsure = judged.where("perhaps").join(dropped, "doc_id", "left_anti")
+    return as_given(judged.where(~F.col("perhaps")).unionByName(unsure), docs)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
