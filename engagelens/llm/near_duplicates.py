@@ -259,6 +259,18 @@ def agreeing(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame
             .select("a", "b", "sig_a", "sig_b").mapInArrow(run, f"a {id_type}, b {id_type}"))
 
 
+def unsettled(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Postings (key, first, doc_id) whose documents are in several components, with component and size.
+
+    ``groups`` holds node and component of linked documents; any other document is a component of its own.
+    """
+    posting = Window.partitionBy("key")
+    grouped = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "first", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    return grouped.select("*", F.count("*").over(posting).alias("size"), F.min("component").over(posting).alias("low"),
+                          F.max("component").over(posting).alias("high")).where("low < high").drop("low", "high")
+
+
 def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest document id of its group.
 
@@ -283,11 +295,7 @@ def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity:
     links = compare(candidates, docs, workspace, "near", words, similarity)
     groups = connected(links, workspace, "near")
 
-    grouped = postings.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    several = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count("*").alias("size")).where("low < high"))
-    open_postings = workspace.write(grouped.join(several.select("key", "size"), "key"), "open_postings")
+    open_postings = workspace.write(unsettled(postings, groups), "open_postings")
     few, many = open_postings.where(F.col("size") <= FEW), open_postings.where(F.col("size") > FEW)
     left, right = (few.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
     across = left.join(right, (left.key == right.key) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
@@ -297,8 +305,7 @@ def group(docs: DataFrame, workspace: Workspace, words: int = WORDS, similarity:
     if not more.isEmpty():
         found.append(compare(more, docs, workspace, "cross", words, similarity))
     if not many.isEmpty():
-        firsts = many.groupBy("key").agg(F.min("doc_id").alias("a"))
-        families = connected(many.join(firsts, "key").select("a", F.col("doc_id").alias("b")), workspace, "families")
+        families = connected(many.select(F.col("first").alias("a"), F.col("doc_id").alias("b")), workspace, "families")
         families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
         sets = workspace.write(shingle_sets(docs, families, words), "family_sets")
         members = (families.join(many.select("doc_id", "component").distinct(), "doc_id")
