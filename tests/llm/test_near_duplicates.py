@@ -69,3 +69,14 @@ def test_texts_without_near_copies_are_not_shuffled(spark):
     finally:
         spark.conf.set(setting, before)
     assert "bitmap_construct_agg" in plan
+
+
+def test_unsettled_postings_are_found_without_pairing_rows_by_key(spark):
+    postings = spark.createDataFrame(
+        [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2), (2, 1, 5), (3, 5, 5), (3, 5, 6)], "key long, first long, doc_id long")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    found = near_duplicates.unsettled(postings, groups)
+    assert sorted((r.key, r.first, r.doc_id, r.component, r.size) for r in found.collect()) == [
+        (2, 1, 1, 1, 3), (2, 1, 2, 1, 3), (2, 1, 5, 5, 3), (3, 5, 5, 5, 2), (3, 5, 6, 6, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # that of documents with their components

@@ -149,6 +149,30 @@ def test_packing_keeps_every_token_once(spark, texts):
     assert all(p.offset + p.length <= 64 for p in pieces)
 
 
+def test_packing_encodes_like_the_tokenizer_and_each_piece_once(monkeypatch):
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    new, encode_pieces = [], encoder.encode_pieces
+
+    def recorded(pieces, n_plain):
+        new.extend(pieces.to_pylist())
+        return encode_pieces(pieces, n_plain)
+
+    monkeypatch.setattr(encoder, "encode_pieces", recorded)
+    for texts in (["Zorblat, zorblat!", "(zorblat)"], ["zorblat's ZORBLAT,"]):
+        encoder.encode(pa.array(texts))
+    assert sorted(new) == ["!", "'s", "(", ")", ",", "zorblat"]
+
+    r = random.Random(5)  # made-up texts of characters at which words are cut or joined
+    letters = "aZsStTreVmLld' \n\t059_-.,&<|>\u00a0ÀßÿéÉ×÷ª²İſΣσ\u0301字١"
+    texts = ["".join(r.choices(letters, k=r.randint(0, 30))) for _ in range(3000)]
+    texts += ["a<|endoftext|>b <|startoftext|>", None, ""]
+    for remembered in (0, 100_000):
+        encoder.remembered = remembered
+        ids, lengths = encoder.encode(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, lengths.cumsum())[:-1]] == [
+            encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_secrets(spark):
     r = random.Random(3)
     key = lambda n: "".join(r.choice(secret_scan.ALPHABET[:62]) for _ in range(n))
@@ -183,6 +207,16 @@ def test_secret_samples_come_from_every_document(spark):
     assert counts[True] == 100 and counts.get(False, 0) < 60
 
 
+def test_secrets_are_learned_with_one_python_step(spark):
+    # All credentials here are made up for the test.
+    docs = documents(spark, [f"token: {'Zq9' * 6} x", None])
+    counts = secret_scan.count_pairs(secret_scan.samples(docs))
+    assert {(c.is_secret, c.pair): c.n for c in counts.collect()} == {
+        (True, "Zq"): 6, (True, "q9"): 6, (True, "9Z"): 5}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("MapInPandas") == 1
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Insults made up for the test.
     texts = [prose(i, 60) + (" you stupid idiot, what a loser" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
